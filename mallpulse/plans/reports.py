@@ -222,55 +222,62 @@ params AS (
          ON m.manufacturer_id = r.code_id
       WHERE r.code_set = 'manufacturer' ORDER BY m.n DESC, r.code_id LIMIT 1) AS maker
 ),
+pm AS (
+  SELECT lower(rtrim(mall)) AS mall_key, lower(rtrim(store)) AS store_key, lower(rtrim(maker)) AS maker_key
+  FROM params
+),
 ol AS (SELECT DISTINCT * FROM order_line),
 rv AS (SELECT DISTINCT * FROM product_review),
-purchases AS (
+purchases AS MATERIALIZED (
   SELECT ol.line_item_id, ol.product_id, ol.quantity, o.order_id, o.order_date, s.customer_id,
          s.first_name, s.last_name
   FROM ol JOIN order_header o ON o.order_id = ol.order_id
   JOIN shopper s ON s.customer_id = o.customer_id
   JOIN product p ON p.product_id = ol.product_id
 ),
-paths AS (
+paths AS MATERIALIZED (
   SELECT sp.product_id, sh.store_id, sh.store_name, ml.code_name AS mall_name
   FROM store_product sp JOIN shop sh ON sh.store_id = sp.store_id
   JOIN mall_store ms ON ms.store_id = sh.store_id
   JOIN ref_code ml ON ml.code_id = ms.mall_id AND ml.code_set = 'mall'
 ),
-typed AS (
+typed AS MATERIALIZED (
   SELECT p.product_id, t.code_name AS type_name
   FROM product p JOIN ref_code t ON t.code_id = p.product_type_id AND t.code_set = 'product_type'
+),
+good_reviews AS MATERIALIZED (
+  SELECT rv.product_id FROM rv JOIN ref_code rt ON rt.code_id = rv.rating_id AND rt.code_set = 'rating'
+  WHERE rt.code_value >= 4
+),
+maker_links AS MATERIALIZED (
+  SELECT mp.product_id FROM maker_product mp
+  JOIN ref_code mf ON mf.code_id = mp.manufacturer_id AND mf.code_set = 'manufacturer'
+  JOIN pm ON lower(rtrim(mf.code_name)) = pm.maker_key
+),
+mall_paths AS MATERIALIZED (
+  SELECT paths.* FROM paths JOIN pm ON lower(rtrim(paths.mall_name)) = pm.mall_key
+),
+store_mall_paths AS MATERIALIZED (
+  SELECT mall_paths.* FROM mall_paths JOIN pm ON lower(rtrim(mall_paths.store_name)) = pm.store_key
 )
 """
 
 REPEAT_CUSTOMERS_SQL = "WITH " + BUSIEST_NAMES_SQL + """
 SELECT pu.customer_id, pu.first_name, pu.last_name
 FROM purchases pu
-JOIN rv ON rv.product_id = pu.product_id
-JOIN ref_code rt ON rt.code_id = rv.rating_id AND rt.code_set = 'rating'
-JOIN maker_product mp ON mp.product_id = pu.product_id
-JOIN ref_code mf ON mf.code_id = mp.manufacturer_id AND mf.code_set = 'manufacturer'
-JOIN paths pa ON pa.product_id = pu.product_id
-CROSS JOIN params
-WHERE rt.code_value >= 4
-  AND lower(rtrim(mf.code_name)) = lower(rtrim(params.maker))
-  AND lower(rtrim(pa.store_name)) = lower(rtrim(params.store))
-  AND lower(rtrim(pa.mall_name)) = lower(rtrim(params.mall))
+JOIN good_reviews g ON g.product_id = pu.product_id
+JOIN maker_links mp ON mp.product_id = pu.product_id
+JOIN store_mall_paths pa ON pa.product_id = pu.product_id
 GROUP BY pu.customer_id, pu.first_name, pu.last_name
 HAVING count(*) >= 3
 """
 
 REPEAT_CUSTOMERS_INTENDED_SQL = "WITH " + BUSIEST_NAMES_SQL + """,
 q AS (
-  SELECT p.product_id FROM product p, params
-  WHERE EXISTS (SELECT 1 FROM rv JOIN ref_code rt ON rt.code_id = rv.rating_id AND rt.code_set = 'rating'
-                WHERE rv.product_id = p.product_id AND rt.code_value >= 4)
-    AND EXISTS (SELECT 1 FROM maker_product mp
-                JOIN ref_code mf ON mf.code_id = mp.manufacturer_id AND mf.code_set = 'manufacturer'
-                WHERE mp.product_id = p.product_id AND lower(rtrim(mf.code_name)) = lower(rtrim(params.maker)))
-    AND EXISTS (SELECT 1 FROM paths pa WHERE pa.product_id = p.product_id
-                AND lower(rtrim(pa.store_name)) = lower(rtrim(params.store))
-                AND lower(rtrim(pa.mall_name)) = lower(rtrim(params.mall)))
+  SELECT p.product_id FROM product p
+  WHERE p.product_id IN (SELECT product_id FROM good_reviews)
+    AND p.product_id IN (SELECT product_id FROM maker_links)
+    AND p.product_id IN (SELECT product_id FROM store_mall_paths)
 )
 SELECT customer_id, first_name, last_name FROM purchases
 WHERE product_id IN (SELECT product_id FROM q)
@@ -281,51 +288,42 @@ HAVING count(DISTINCT order_id) > 3
 STORE_CATEGORY_CUSTOMERS_SQL = "WITH " + BUSIEST_NAMES_SQL + """
 SELECT count(*) AS num_customers
 FROM purchases pu JOIN typed ty ON ty.product_id = pu.product_id
-JOIN paths pa ON pa.product_id = pu.product_id CROSS JOIN params
+JOIN store_mall_paths pa ON pa.product_id = pu.product_id
 WHERE lower(rtrim(ty.type_name)) = 'clothing'
-  AND lower(rtrim(pa.store_name)) = lower(rtrim(params.store))
-  AND lower(rtrim(pa.mall_name)) = lower(rtrim(params.mall))
 GROUP BY pu.customer_id
 """
 
 STORE_CATEGORY_CUSTOMERS_INTENDED_SQL = "WITH " + BUSIEST_NAMES_SQL + """
 SELECT count(DISTINCT pu.customer_id) AS num_customers
 FROM purchases pu JOIN typed ty ON ty.product_id = pu.product_id
-JOIN paths pa ON pa.product_id = pu.product_id CROSS JOIN params
+JOIN store_mall_paths pa ON pa.product_id = pu.product_id
 WHERE lower(rtrim(ty.type_name)) = 'clothing'
-  AND lower(rtrim(pa.store_name)) = lower(rtrim(params.store))
-  AND lower(rtrim(pa.mall_name)) = lower(rtrim(params.mall))
 """
 
 WEEKDAY_CATEGORY_CUSTOMERS_SQL = "WITH " + BUSIEST_NAMES_SQL + """
 SELECT count(*) AS num_customers
 FROM purchases pu JOIN typed ty ON ty.product_id = pu.product_id
-JOIN paths pa ON pa.product_id = pu.product_id
+JOIN mall_paths pa ON pa.product_id = pu.product_id
 JOIN store_schedule sc ON sc.store_id = pa.store_id
 JOIN ref_code d ON d.code_id = sc.day_id AND d.code_set = 'day'
-CROSS JOIN params
 WHERE lower(rtrim(ty.type_name)) = 'shoes' AND lower(rtrim(d.code_name)) = 'saturday'
-  AND lower(rtrim(pa.mall_name)) = lower(rtrim(params.mall))
 """
 
 WEEKDAY_CATEGORY_CUSTOMERS_INTENDED_SQL = "WITH " + BUSIEST_NAMES_SQL + """
 SELECT count(DISTINCT pu.customer_id) AS num_customers
 FROM purchases pu JOIN typed ty ON ty.product_id = pu.product_id
-JOIN paths pa ON pa.product_id = pu.product_id
+JOIN mall_paths pa ON pa.product_id = pu.product_id
 JOIN store_schedule sc ON sc.store_id = pa.store_id
 JOIN ref_code d ON d.code_id = sc.day_id AND d.code_set = 'day'
-CROSS JOIN params
 WHERE lower(rtrim(ty.type_name)) = 'shoes' AND lower(rtrim(d.code_name)) = 'saturday'
-  AND lower(rtrim(pa.mall_name)) = lower(rtrim(params.mall))
   AND strftime(pu.order_date, '%A') = 'Saturday'
 """
 
 RECENT_HEAVY_BUYERS_SQL = "WITH " + BUSIEST_NAMES_SQL + """
 SELECT count(*) AS num_customers
 FROM purchases pu JOIN typed ty ON ty.product_id = pu.product_id
-JOIN paths pa ON pa.product_id = pu.product_id CROSS JOIN params
+JOIN mall_paths pa ON pa.product_id = pu.product_id
 WHERE lower(rtrim(ty.type_name)) = 'clothing'
-  AND lower(rtrim(pa.mall_name)) = lower(rtrim(params.mall))
   AND pu.order_date - DATE '2026-07-01' <= 7
 GROUP BY pu.customer_id
 HAVING count(*) > 15
@@ -333,8 +331,8 @@ HAVING count(*) > 15
 
 RECENT_HEAVY_BUYERS_INTENDED_SQL = "WITH " + BUSIEST_NAMES_SQL + """,
 q AS (
-  SELECT DISTINCT pa.product_id FROM paths pa JOIN typed ty ON ty.product_id = pa.product_id, params
-  WHERE lower(rtrim(ty.type_name)) = 'clothing' AND lower(rtrim(pa.mall_name)) = lower(rtrim(params.mall))
+  SELECT DISTINCT pa.product_id FROM mall_paths pa JOIN typed ty ON ty.product_id = pa.product_id
+  WHERE lower(rtrim(ty.type_name)) = 'clothing'
 ),
 per AS (
   SELECT customer_id, coalesce(sum(quantity), 0) AS units FROM purchases
