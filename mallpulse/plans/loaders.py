@@ -50,7 +50,7 @@ def finish(checked: DataFrame, reason: F.Column, ids: dict[str, int], values: di
     r = checked.withColumn("reason", reason)
     accepted = r.where(F.col("reason").isNull())
     rejected = r.where(F.col("reason").isNotNull())
-    numbered = assign_keys(accepted, order_col, 0, "_rank")
+    numbered = assign_keys(accepted, order_col, 0, "_rank") if ids else accepted
     for col, base in ids.items():
         numbered = numbered.withColumn(col, F.col("_rank") + F.lit(base))
     id_types = {c: "bigint" for c in ids}
@@ -150,9 +150,12 @@ def resolve_customer_orders(requests: DataFrame, shopper: DataFrame, order_heade
                     F.when(status == "ok", F.col("orders_id")).alias("order_id"))
 
 
-def load_line_items(t, requests: DataFrame | None = None) -> DataFrame:
+def load_line_items(t, requests: DataFrame | None = None, id_base: int | None = None) -> DataFrame:
     """New order lines from requests naming product, cost, shopper and optional order.
 
+    Accepted lines are numbered densely after the largest existing line id, in
+    request order.  With ``id_base`` (continuous loads) a line's id is
+    ``id_base + request_id`` instead, stable across batches and restarts.
     Columns: request_id, status, reason, line_item_id, order_id, product_id, quantity.
     """
     req = requests if requests is not None else t["line_request"]
@@ -170,10 +173,12 @@ def load_line_items(t, requests: DataFrame | None = None) -> DataFrame:
         *_lookup_reason("orders", "orders"),
         (q.isNull(), "null:quantity"),
     )
-    base = max_id(t["order_line"], "line_item_id")
-    return finish(r, reason, {"line_item_id": base},
-                  {"order_id": F.col("orders_id"), "product_id": F.col("product_id"),
-                   "quantity": parse_quantity("quantity")})
+    values = {"order_id": F.col("orders_id"), "product_id": F.col("product_id"),
+              "quantity": parse_quantity("quantity")}
+    if id_base is not None:
+        values = {"line_item_id": F.lit(id_base) + F.col("request_id"), **values}
+        return finish(r, reason, {}, values)
+    return finish(r, reason, {"line_item_id": max_id(t["order_line"], "line_item_id")}, values)
 
 
 LINE_ITEM_COLUMNS = ("line_item_id", "order_id", "product_id", "quantity")
