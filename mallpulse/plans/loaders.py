@@ -332,3 +332,23 @@ def parent_child_keys(requests: DataFrame, parent_base: int, child_base: int) ->
     n = assign_keys(requests.select("request_id"), "request_id", 0, "_k")
     return n.select("request_id", (F.col("_k") + parent_base).alias("product_type_id"),
                     (F.col("_k") + child_base).alias("product_id"))
+
+
+# Reference SQL (DuckDB dialect).  DuckDB would read '3.5' as 4, so the
+# digits-only pattern guards every cast.
+PARSE_QUANTITY_SQL = """
+SELECT request_id,
+  CASE WHEN regexp_full_match(trim(quantity, ' \t\n\r'), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(quantity, ' \t\n\r') AS INTEGER) END AS quantity,
+  CASE WHEN quantity IS NULL THEN 'null'
+       WHEN regexp_full_match(trim(quantity, ' \t\n\r'), '[+-]?[0-9]+')
+            AND TRY_CAST(trim(quantity, ' \t\n\r') AS INTEGER) IS NOT NULL THEN 'ok'
+       ELSE 'bad' END AS parse_status
+FROM line_request
+"""
+
+ASSIGN_KEYS_SQL = """
+SELECT request_id, coalesce((SELECT max(line_item_id) FROM order_line), 0)
+       + row_number() OVER (ORDER BY request_id) AS new_id
+FROM line_request
+"""

@@ -227,3 +227,144 @@ def find_products_by_name(t, name) -> DataFrame:
 def dedupe_order_lines(t) -> DataFrame:
     """One row per distinct line_item_id, nothing else dropped or changed."""
     return distinct_lines(t).select("line_item_id", "order_id", "product_id", "quantity")
+
+
+# Reference SQL (DuckDB dialect) with the default parameters.
+_DISTINCT_LINES = "(SELECT DISTINCT * FROM order_line)"
+
+UNITS_BY_PRODUCT_SQL = f"""
+SELECT product_id, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS units
+FROM {_DISTINCT_LINES} GROUP BY product_id
+"""
+
+ORDERS_PER_DAY_SQL = """
+SELECT order_date, count(*) AS n_orders, count(DISTINCT customer_id) AS n_customers
+FROM order_header WHERE order_date IS NOT NULL GROUP BY order_date
+"""
+
+ORDERS_IN_DATE_RANGE_SQL = """
+SELECT order_id, customer_id, order_date FROM order_header
+WHERE order_date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'
+"""
+
+LATE_ORDERS_SQL = """
+SELECT order_id, order_date, CAST(entered_at AS DATE) AS entered_date,
+       CAST(CAST(entered_at AS DATE) - order_date AS INTEGER) AS delay_days
+FROM order_header WHERE order_date IS NOT NULL AND CAST(entered_at AS DATE) - order_date >= 1
+"""
+
+LINE_ITEM_DETAILS_SQL = f"""
+SELECT ol.line_item_id, o.order_id, o.order_date, s.customer_id, s.first_name, s.last_name, p.product_id,
+       p.product_name, t.code_name AS product_type_name, ol.quantity
+FROM {_DISTINCT_LINES} ol JOIN order_header o ON o.order_id = ol.order_id
+JOIN shopper s ON s.customer_id = o.customer_id JOIN product p ON p.product_id = ol.product_id
+LEFT JOIN ref_code t ON t.code_id = p.product_type_id AND t.code_set = 'product_type'
+"""
+
+CUSTOMER_AGE_AT_ORDER_SQL = """
+SELECT o.order_id, o.customer_id,
+       CAST(CASE WHEN CAST(s.date_of_birth + to_months(CAST(12 * (year(o.order_date) - year(s.date_of_birth)) AS INTEGER)) AS DATE) > o.order_date
+            THEN year(o.order_date) - year(s.date_of_birth) - 1
+            ELSE year(o.order_date) - year(s.date_of_birth) END AS INTEGER) AS age_years
+FROM order_header o JOIN shopper s ON s.customer_id = o.customer_id
+"""
+
+MONTHLY_CUSTOMER_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS activity_month
+           FROM order_header WHERE order_date IS NOT NULL),
+f AS (SELECT customer_id, min(activity_month) AS cohort_month FROM m GROUP BY customer_id)
+SELECT CAST(f.cohort_month AS DATE) AS cohort_month, CAST(m.activity_month AS DATE) AS activity_month,
+       count(*) AS n_customers
+FROM m JOIN f USING (customer_id) GROUP BY f.cohort_month, m.activity_month
+"""
+
+INACTIVE_CUSTOMERS_SQL = """
+SELECT s.customer_id, (SELECT max(order_date) FROM order_header o WHERE o.customer_id = s.customer_id)
+       AS last_order_date
+FROM shopper s
+WHERE NOT EXISTS (SELECT 1 FROM order_header o WHERE o.customer_id = s.customer_id
+                  AND o.order_date BETWEEN DATE '2026-07-01' - INTERVAL 90 DAY AND DATE '2026-07-01')
+"""
+
+TOP_PRODUCTS_BY_TYPE_SQL = f"""
+WITH u AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units FROM {_DISTINCT_LINES} GROUP BY product_id),
+r AS (SELECT p.product_type_id, u.product_id, u.units,
+             row_number() OVER (PARTITION BY p.product_type_id ORDER BY u.units DESC, u.product_id) AS rank
+      FROM u JOIN product p ON p.product_id = u.product_id WHERE u.units IS NOT NULL)
+SELECT product_type_id, CAST(rank AS INTEGER) AS rank, product_id, units FROM r WHERE rank <= 10
+"""
+
+PRODUCT_STORE_PATHS_SQL = """
+SELECT p.product_id,
+  (SELECT count(DISTINCT sp.store_id) FROM store_product sp JOIN shop s ON s.store_id = sp.store_id
+    WHERE sp.product_id = p.product_id) AS n_stores,
+  (SELECT count(*) FROM store_product sp JOIN shop s ON s.store_id = sp.store_id
+    JOIN mall_store ms ON ms.store_id = s.store_id WHERE sp.product_id = p.product_id) AS n_paths
+FROM product p
+"""
+
+PRODUCT_SALES_BY_MALL_SQL = f"""
+WITH mp AS (SELECT DISTINCT ms.mall_id, sp.product_id FROM store_product sp
+            JOIN shop s ON s.store_id = sp.store_id JOIN mall_store ms ON ms.store_id = s.store_id),
+a AS (SELECT mp.mall_id, count(*) AS n_lines, coalesce(sum(ol.quantity), 0) AS units
+      FROM mp JOIN {_DISTINCT_LINES} ol ON ol.product_id = mp.product_id GROUP BY mp.mall_id)
+SELECT r.code_id AS mall_id, coalesce(a.n_lines, 0) AS n_lines, CAST(coalesce(a.units, 0) AS BIGINT) AS units
+FROM ref_code r LEFT JOIN a ON a.mall_id = r.code_id WHERE r.code_set = 'mall'
+"""
+
+REVIEW_RATING_DISTRIBUTION_SQL = """
+SELECT p.product_type_id, rt.code_value AS rating, count(*) AS n_reviews
+FROM (SELECT DISTINCT * FROM product_review) rv JOIN product p ON p.product_id = rv.product_id
+LEFT JOIN ref_code rt ON rt.code_id = rv.rating_id AND rt.code_set = 'rating'
+GROUP BY p.product_type_id, rt.code_value
+"""
+
+MANUFACTURER_REVIEW_SUMMARY_SQL = """
+WITH l AS (SELECT DISTINCT mp.manufacturer_id, mp.product_id FROM maker_product mp
+           JOIN product p ON p.product_id = mp.product_id),
+v AS (SELECT DISTINCT rv.review_id, rv.product_id, rt.code_value FROM product_review rv
+      JOIN ref_code rt ON rt.code_id = rv.rating_id AND rt.code_set = 'rating' WHERE rt.code_value BETWEEN 0 AND 5)
+SELECT r.code_id AS manufacturer_id,
+  (SELECT count(*) FROM l WHERE l.manufacturer_id = r.code_id) AS n_products,
+  (SELECT count(*) FROM l JOIN v ON v.product_id = l.product_id WHERE l.manufacturer_id = r.code_id) AS n_reviews,
+  (SELECT avg(v.code_value) FROM l JOIN v ON v.product_id = l.product_id WHERE l.manufacturer_id = r.code_id)
+    AS avg_rating
+FROM ref_code r WHERE r.code_set = 'manufacturer'
+"""
+
+UNSTOCKED_PRODUCTS_SQL = """
+WITH f AS (
+  SELECT p.product_id,
+    EXISTS (SELECT 1 FROM store_product sp JOIN shop s ON s.store_id = sp.store_id
+            WHERE sp.product_id = p.product_id) AS stocked,
+    EXISTS (SELECT 1 FROM maker_product mp JOIN ref_code r ON r.code_id = mp.manufacturer_id
+              AND r.code_set = 'manufacturer' WHERE mp.product_id = p.product_id) AS made
+  FROM product p)
+SELECT * FROM f WHERE NOT stocked OR NOT made
+"""
+
+STORE_WEEKLY_HOURS_SQL = """
+WITH v AS (
+  SELECT store_id, day_id,
+    CASE WHEN close_time > open_time THEN close_time - open_time
+         WHEN close_time < open_time THEN close_time + 864000000000 - open_time ELSE 0 END AS len
+  FROM store_schedule
+  WHERE open_time >= 0 AND open_time < 864000000000 AND close_time >= 0 AND close_time < 864000000000)
+SELECT s.store_id, coalesce((SELECT count(DISTINCT day_id) FROM v WHERE v.store_id = s.store_id), 0) AS open_days,
+  coalesce((SELECT sum(len) / 36000000000.0 FROM v WHERE v.store_id = s.store_id), 0.0) AS weekly_hours
+FROM shop s
+"""
+
+SCHEDULE_ANOMALIES_SQL = """
+WITH f AS (
+  SELECT schedule_id, store_id, day_id,
+    NOT (open_time >= 0 AND open_time < 864000000000 AND close_time >= 0 AND close_time < 864000000000)
+      AS invalid_time,
+    (open_time >= 0 AND open_time < 864000000000 AND close_time >= 0 AND close_time < 864000000000)
+      AND close_time < open_time AS overnight,
+    count(*) OVER (PARTITION BY store_id, day_id) > 1 AS shared_day
+  FROM store_schedule)
+SELECT * FROM f WHERE invalid_time OR overnight OR shared_day
+"""
+
+DEDUPE_ORDER_LINES_SQL = f"SELECT line_item_id, order_id, product_id, quantity FROM {_DISTINCT_LINES}"
