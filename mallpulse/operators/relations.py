@@ -29,6 +29,18 @@ def distinct_lines(t) -> DataFrame:
     return t["order_line"].dropDuplicates(["line_item_id"])
 
 
+def distinct_lines_by_order(lines: DataFrame) -> DataFrame:
+    """Collapse replayed lines after one shuffle on order_id.
+
+    Copies share their order, so deduplicating on (order_id, line_item_id)
+    equals deduplicating on line_item_id, and the hash partitioning on
+    order_id also serves later per-order aggregates and joins to the order
+    table: one shuffle of the line table instead of two.  Orders are small
+    groups, so this partitioning is not skewed by hot products or customers.
+    """
+    return lines.repartition("order_id").dropDuplicates(["order_id", "line_item_id"])
+
+
 def distinct_reviews(t) -> DataFrame:
     """Reviews with repeated copies collapsed, one row per review_id."""
     return t["product_review"].dropDuplicates(["review_id"])

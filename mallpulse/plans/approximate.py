@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mallpulse.operators.relations import codes, distinct_lines, existing
+from mallpulse.operators.relations import codes, distinct_lines, distinct_lines_by_order
 from mallpulse.plans.sales import mall_products
 
 # HLL sketch size: 2^16 registers keep the relative error near 0.4%, and
@@ -35,7 +35,7 @@ def approx_customers_by_mall(t) -> DataFrame:
 
 def order_units(t) -> DataFrame:
     """Units per order over distinct lines, for orders with a non-NULL quantity."""
-    return distinct_lines(t).groupBy("order_id").agg(F.sum("quantity").alias("units")) \
+    return distinct_lines_by_order(t["order_line"]).groupBy("order_id").agg(F.sum("quantity").alias("units")) \
         .where(F.col("units").isNotNull())
 
 

@@ -6,7 +6,7 @@ host, so it is computed for all hosts in one pass instead of once per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.operators.relations import codes, existing, rated_reviews
@@ -15,13 +15,13 @@ from mallpulse.operators.relations import codes, existing, rated_reviews
 def customer_order_count(t) -> DataFrame:
     """As written: every order row with its customer's order count (total_orders).
 
-    A window partitioned by customer keeps the orders of one customer in one
-    task; the busiest customer holds a small share of orders, and the window
-    only counts, so the partition streams through without buffering a group.
+    Counts are aggregated per customer (partial aggregation absorbs the
+    busiest customer) and joined back, rather than computed by a window that
+    would hold all orders of one customer in one task.
     """
-    w = Window.partitionBy("customer_id")
-    return t["order_header"].select(
-        "order_id", "customer_id", F.count(F.lit(1)).over(w).alias("total_orders"))
+    orders = t["order_header"].select("order_id", "customer_id")
+    n = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_orders"))
+    return orders.join(n, "customer_id").select("order_id", "customer_id", "total_orders")
 
 
 def customer_order_count_intended(t) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp
-from mallpulse.operators.relations import (code_ids_named, distinct_lines, existing,
+from mallpulse.operators.relations import (code_ids_named, distinct_lines, distinct_lines_by_order, existing,
                                            product_weights, products_of_type, rated_reviews,
                                            stocking_paths, with_customer)
 
@@ -35,7 +35,7 @@ def _weighted_lines(t, weights: DataFrame) -> DataFrame:
     collapsed, so only the matching lines are shuffled.
     """
     lines = t["order_line"].select("line_item_id", "order_id", "product_id").join(weights, "product_id")
-    return lines.dropDuplicates(["line_item_id"])
+    return distinct_lines_by_order(lines)
 
 
 def _per_customer(t, lines: DataFrame, order_filter=None) -> DataFrame:
@@ -175,8 +175,8 @@ def recent_heavy_buyers_intended(t, mall, product_type, as_of=None, days=7, thre
     products between ``as_of - days`` and ``as_of`` (dates, both included).  One row."""
     as_of = as_timestamp(as_of).date()
     prods = _qualifying_products(t, mall=mall, product_type=product_type)
-    lines = t["order_line"].select("line_item_id", "order_id", "product_id", "quantity") \
-        .join(prods, "product_id", "left_semi").dropDuplicates(["line_item_id"])
+    lines = distinct_lines_by_order(t["order_line"].select("line_item_id", "order_id", "product_id", "quantity")
+                                    .join(prods, "product_id", "left_semi"))
     per_order = lines.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     in_window = F.col("order_date").between(F.date_sub(F.lit(as_of), days), F.lit(as_of))
     heads = existing(t["order_header"].select("order_id", "customer_id", "order_date"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp
-from mallpulse.operators.relations import (code_ids_named, existing, products_of_type,
+from mallpulse.operators.relations import (code_ids_named, distinct_lines_by_order, existing, products_of_type,
                                            rated_reviews)
 
 
@@ -77,9 +77,9 @@ def rating_out_of_range(t, lo=0, hi=5) -> DataFrame:
 
 
 def _counted_lines(t) -> DataFrame:
-    lines = t["order_line"].select("line_item_id", "order_id", "product_id", "quantity")
-    lines = existing(existing(lines, t["product"], "product_id"), t["order_header"], "order_id")
-    return lines.dropDuplicates(["line_item_id"])
+    lines = existing(t["order_line"].select("line_item_id", "order_id", "product_id", "quantity"),
+                     t["product"], "product_id")
+    return distinct_lines_by_order(existing(lines.repartition("order_id"), t["order_header"], "order_id"))
 
 
 def order_limit_exceeded(t, limit=10) -> DataFrame:
