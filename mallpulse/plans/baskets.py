@@ -68,3 +68,13 @@ def shopper_identity_clusters(t, checkpoint_every=2, max_rounds=100) -> DataFram
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+# Reference SQL (DuckDB dialect): all pairs of distinct products per order, unpruned.
+CO_PURCHASED_PRODUCTS_SQL = """
+WITH op AS (SELECT DISTINCT ol.order_id, ol.product_id FROM order_line ol
+            JOIN product p ON p.product_id = ol.product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+FROM op a JOIN op b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 50
+"""

@@ -352,3 +352,103 @@ SELECT request_id, coalesce((SELECT max(line_item_id) FROM order_line), 0)
        + row_number() OVER (ORDER BY request_id) AS new_id
 FROM line_request
 """
+
+# White space as Java's \s sees it, for DuckDB's trim.
+_WS = "' \t\n\r\f" + chr(11) + "'"
+_COST_TEXT = f"trim(regexp_replace({{c}}, '[$,]', '', 'g'), {_WS})"
+_COST_SQL = (f"CASE WHEN regexp_full_match({_COST_TEXT}, '[+-]?[0-9]+([.][0-9]+)?') "
+             f"THEN TRY_CAST({_COST_TEXT} AS DECIMAL(10,5)) END")
+_QTY_TEXT = f"trim({{c}}, {_WS})"
+_QTY_SQL = f"CASE WHEN regexp_full_match({_QTY_TEXT}, '[+-]?[0-9]+') THEN TRY_CAST({_QTY_TEXT} AS INTEGER) END"
+
+
+def cost_sql(col: str) -> str:
+    """DuckDB expression reading a typed cost like :func:`parse_cost`."""
+    return _COST_SQL.replace("{c}", col)
+
+
+def quantity_sql(col: str) -> str:
+    """DuckDB expression reading a quantity like :func:`parse_quantity`."""
+    return _QTY_SQL.replace("{c}", col)
+
+
+PARSE_COST_SQL = f"""
+SELECT product_id, {cost_sql('cost')} AS cost,
+       CASE WHEN cost IS NULL THEN 'null' WHEN {cost_sql('cost')} IS NOT NULL THEN 'ok' ELSE 'bad' END AS parse_status
+FROM product
+"""
+
+ACCEPT_OR_REJECT_SQL = f"""
+WITH r AS (
+  SELECT request_id, CASE
+    WHEN quantity IS NOT NULL AND {quantity_sql('quantity')} IS NULL THEN 'bad_value:quantity'
+    WHEN cost IS NOT NULL AND {cost_sql('cost')} IS NULL THEN 'bad_value:cost'
+    WHEN product_name IS NULL THEN 'null:product_name'
+    WHEN first_name IS NULL THEN 'null:first_name'
+    WHEN last_name IS NULL THEN 'null:last_name'
+    WHEN quantity IS NULL THEN 'null:quantity'
+    WHEN length(rtrim(product_name)) > 100 THEN 'too_long:product_name'
+    WHEN length(rtrim(first_name)) > 100 THEN 'too_long:first_name'
+    WHEN length(rtrim(last_name)) > 100 THEN 'too_long:last_name'
+    WHEN length(rtrim(email)) > 100 THEN 'too_long:email'
+  END AS reason FROM line_request)
+SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM r
+"""
+
+_LINE_LOOKUPS_SQL = f"""
+WITH r AS (SELECT *, {cost_sql('cost')} AS pc FROM line_request),
+pk AS (
+  SELECT lower(rtrim(product_name)) AS k, {cost_sql('cost')} AS c, count(DISTINCT product_id) AS n,
+         min(product_id) AS id
+  FROM product WHERE product_name IS NOT NULL AND {cost_sql('cost')} IS NOT NULL GROUP BY 1, 2),
+ck AS (
+  SELECT lower(rtrim(first_name)) AS f, lower(rtrim(last_name)) AS l, lower(rtrim(email)) AS e,
+         count(DISTINCT customer_id) AS n, min(customer_id) AS id
+  FROM shopper WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL GROUP BY 1, 2, 3),
+oc AS (SELECT customer_id, count(DISTINCT order_id) AS n, min(order_id) AS id FROM order_header GROUP BY 1),
+j AS (
+  SELECT r.request_id, r.quantity, r.cost, r.order_id AS req_order, coalesce(pk.n, 0) AS pn,
+         CASE WHEN pk.n = 1 THEN pk.id END AS pid, coalesce(ck.n, 0) AS cn, CASE WHEN ck.n = 1 THEN ck.id END AS cid
+  FROM r
+  LEFT JOIN pk ON pk.k = lower(rtrim(r.product_name)) AND pk.c = r.pc
+  LEFT JOIN ck ON ck.f = lower(rtrim(r.first_name)) AND ck.l = lower(rtrim(r.last_name))
+              AND ck.e = lower(rtrim(r.email))),
+j2 AS (
+  SELECT j.*,
+    CASE WHEN req_order IS NOT NULL
+         THEN (SELECT count(DISTINCT o.order_id) FROM order_header o WHERE o.order_id = j.req_order AND o.customer_id = j.cid)
+         ELSE coalesce(oc.n, 0) END AS onum,
+    CASE WHEN req_order IS NOT NULL THEN req_order ELSE oc.id END AS oid
+  FROM j LEFT JOIN oc ON oc.customer_id = j.cid)
+"""
+
+RESOLVE_PRODUCT_NAMES_SQL = _LINE_LOOKUPS_SQL + """
+SELECT request_id, CASE WHEN pn = 0 THEN 'not_found' WHEN pn = 1 THEN 'ok' ELSE 'ambiguous' END AS match_status,
+       pid AS product_id, pn AS n_matches FROM j
+"""
+
+RESOLVE_CUSTOMER_ORDERS_SQL = _LINE_LOOKUPS_SQL + """
+SELECT request_id,
+  CASE WHEN cn = 0 THEN 'not_found:customer' WHEN cn > 1 THEN 'ambiguous:customer'
+       WHEN onum = 0 THEN 'not_found:orders' WHEN onum > 1 THEN 'ambiguous:orders' ELSE 'ok' END AS match_status,
+  cid AS customer_id, CASE WHEN cn = 1 AND onum = 1 THEN oid END AS order_id
+FROM j2
+"""
+
+LOAD_LINE_ITEMS_SQL = _LINE_LOOKUPS_SQL + f""",
+reasons AS (
+  SELECT j2.*, CASE
+    WHEN quantity IS NOT NULL AND {quantity_sql('quantity')} IS NULL THEN 'bad_value:quantity'
+    WHEN cost IS NOT NULL AND {cost_sql('cost')} IS NULL THEN 'bad_value:cost'
+    WHEN pn = 0 THEN 'not_found:product' WHEN pn > 1 THEN 'ambiguous:product'
+    WHEN cn = 0 THEN 'not_found:customer' WHEN cn > 1 THEN 'ambiguous:customer'
+    WHEN onum = 0 THEN 'not_found:orders' WHEN onum > 1 THEN 'ambiguous:orders'
+    WHEN quantity IS NULL THEN 'null:quantity' END AS reason
+  FROM j2)
+SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+  CASE WHEN reason IS NULL THEN (SELECT coalesce(max(line_item_id), 0) FROM order_line)
+       + row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) END AS line_item_id,
+  CASE WHEN reason IS NULL THEN oid END AS order_id, CASE WHEN reason IS NULL THEN pid END AS product_id,
+  CASE WHEN reason IS NULL THEN {quantity_sql('quantity')} END AS quantity
+FROM reasons
+"""

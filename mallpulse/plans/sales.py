@@ -368,3 +368,27 @@ SELECT * FROM f WHERE invalid_time OR overnight OR shared_day
 """
 
 DEDUPE_ORDER_LINES_SQL = f"SELECT line_item_id, order_id, product_id, quantity FROM {_DISTINCT_LINES}"
+
+_PRICE_SQL = ("CASE WHEN regexp_full_match(trim(regexp_replace(p.cost, '[$,]', '', 'g'), ' \t\n\r\f' || chr(11)), "
+              "'[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(trim(regexp_replace(p.cost, '[$,]', '', 'g'), "
+              "' \t\n\r\f' || chr(11)) AS DECIMAL(38,5)) END")
+
+DAILY_SALES_BY_PRODUCT_TYPE_SQL = f"""
+SELECT o.order_date, p.product_type_id, count(*) AS n_lines, CAST(sum(ol.quantity) AS BIGINT) AS units,
+       CAST(sum(ol.quantity * {_PRICE_SQL}) AS DECIMAL(38,5)) AS revenue
+FROM {_DISTINCT_LINES} ol JOIN order_header o ON o.order_id = ol.order_id
+JOIN product p ON p.product_id = ol.product_id
+WHERE o.order_date IS NOT NULL
+GROUP BY o.order_date, p.product_type_id
+"""
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = f"""
+WITH l AS (
+  SELECT ol.order_id, ol.line_item_id, ol.quantity, ol.quantity * {_PRICE_SQL} AS spend
+  FROM {_DISTINCT_LINES} ol LEFT JOIN product p ON p.product_id = ol.product_id)
+SELECT s.customer_id, count(DISTINCT o.order_id) AS n_orders, count(l.line_item_id) AS n_lines,
+       CAST(sum(l.quantity) AS BIGINT) AS units, CAST(sum(l.spend) AS DECIMAL(38,5)) AS spend,
+       min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date
+FROM shopper s JOIN order_header o ON o.customer_id = s.customer_id LEFT JOIN l ON l.order_id = o.order_id
+GROUP BY s.customer_id
+"""
