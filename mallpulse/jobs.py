@@ -8,6 +8,7 @@ under a fresh folder inside ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mallpulse.plans import approximate, baskets, integrity, lines, loaders, metrics, models, reports, rules, sales
 from mallpulse.plans import sql as sqlplans
@@ -227,9 +228,11 @@ def ingest_retail_tables(spark, data_dir):
     base = work_dir(spark, "ingest")
     parts = []
     for name in t:
-        reasons = materialize(integrity.row_reasons(t, name), f"{base}/checked/{name}")
-        reasons.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(f"{base}/clean/{name}")
-        reasons.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{base}/quarantine/{name}")
+        # One write per table: clean and quarantined rows land in status=clean / status=quarantined.
+        checked = integrity.row_reasons(t, name).withColumn(
+            "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
+        checked.write.partitionBy("status").parquet(f"{base}/{name}")
+        reasons = spark.read.parquet(f"{base}/{name}")
         parts.append(integrity.ingest_status(t, name, reasons))
     out = parts[0]
     for p in parts[1:]:

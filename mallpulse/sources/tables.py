@@ -1,8 +1,8 @@
 """Reading and writing the retail tables.
 
 Every table is read as Parquet with its declared schema (no inference), so
-column pruning and filter pushdown reach the scan.  Writers append or
-overwrite Parquet directories whose paths the caller gives.
+column pruning and filter pushdown reach the scan.  Writers append to, or
+create, Parquet directories whose paths the caller gives; none deletes data.
 """
 
 from __future__ import annotations
@@ -45,12 +45,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting its lineage.
+    """Write ``df`` to a new folder ``path`` and read it back, cutting its lineage.
 
     A written table survives executor loss, unlike cached or locally
     checkpointed blocks, and later stages read it instead of recomputing it.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

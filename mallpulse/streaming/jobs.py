@@ -2,9 +2,9 @@
 
 Every job checkpoints its progress and state in a folder the caller gives,
 so a stopped job restarts where it left off.  Sinks are idempotent: each
-micro-batch writes its own ``batch_id=<n>`` folder with overwrite, so a
-batch replayed after a failure replaces its earlier output instead of adding
-to it, and readers take the latest version of each key.
+micro-batch writes its own ``batch_id=<n>`` folder exactly once, so a batch
+replayed after a failure adds nothing twice, and readers take the latest
+version of each key.
 """
 
 from __future__ import annotations
@@ -36,7 +36,24 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch's output to its own folder, once.
+
+    A batch replayed after a restart reads the same offsets from the same
+    state, so it produces the same rows; if an earlier attempt already wrote
+    the folder, the write is skipped and nothing is added twice.
+    """
+    target = f"{path}/batch_id={batch_id}"
+    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+        # Still evaluate the batch so its state-store updates are committed.
+        df.write.format("noop").mode("append").save()
+    else:
+        df.write.mode("append").parquet(target)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def _run(query_df: DataFrame, mode: str, handler, checkpoint: str, max_batches: int | None = None) -> None:
@@ -162,7 +179,7 @@ def run_daily_units(spark, source: str, order_line: DataFrame, out_dir: str, che
     _use_rocksdb(spark)
     stats = order_line_stats(order_line)
     if stats_dir:
-        stats.write.mode("overwrite").parquet(stats_dir)
+        stats.write.mode("ignore").parquet(stats_dir)
         stats = spark.read.parquet(stats_dir)
     q = daily_units_stream(read_stream(spark, source, "order_header", files_per_batch), stats, lateness_days)
     _run(q, "update", lambda df, bid: _write_batch(df, out_dir, bid), checkpoint, max_batches=max_batches)
@@ -192,7 +209,7 @@ def run_line_item_loader(spark, source: str, t, out_dir: str, checkpoint: str, f
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
         base = max_id(t["order_line"], "line_item_id")
-        spark.createDataFrame([(base,)], "base bigint").write.mode("overwrite").parquet(base_dir)
+        spark.createDataFrame([(base,)], "base bigint").write.mode("errorifexists").parquet(base_dir)
 
     def handle(df, bid):
         result = load_line_items(t, df, id_base=base).persist()
