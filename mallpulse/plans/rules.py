@@ -242,3 +242,42 @@ SELECT
   CAST((SELECT count(*) > 0 FROM ({RATING_OUT_OF_RANGE_SQL})) AS INTEGER) AS rating_flag,
   CAST((SELECT count(*) > 0 FROM ({ORDER_LIMIT_EXCEEDED_SQL})) AS INTEGER) AS order_limit_flag
 """
+
+RULE_GATE_SQL = """
+WITH batch AS (SELECT order_id FROM order_header WHERE entered_at >= TIMESTAMP '2026-06-01 00:00:00'),
+sh AS (SELECT * FROM order_header WHERE entered_at < TIMESTAMP '2026-06-01 00:00:00'),
+sl AS (SELECT DISTINCT * FROM order_line WHERE order_id NOT IN (SELECT order_id FROM batch)),
+f1 AS (
+  SELECT count(*) > 0 AS hit FROM sl JOIN sh ON sh.order_id = sl.order_id
+  JOIN shopper s ON s.customer_id = sh.customer_id JOIN product p ON p.product_id = sl.product_id
+  JOIN ref_code t ON t.code_id = p.product_type_id AND t.code_set = 'product_type'
+  WHERE lower(rtrim(t.code_name)) = 'alcohol'
+    AND CAST(s.date_of_birth AS TIMESTAMP) > TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 7670 DAY - INTERVAL 6 HOUR),
+f2 AS (
+  SELECT count(*) > 0 AS hit FROM (
+    SELECT sl.order_id FROM sl JOIN sh ON sh.order_id = sl.order_id JOIN product p ON p.product_id = sl.product_id
+    GROUP BY sl.order_id HAVING count(DISTINCT sl.line_item_id) > 10))
+SELECT order_id,
+  CASE WHEN (SELECT hit FROM f1) OR (SELECT hit FROM f2) THEN 'rejected' ELSE 'accepted' END AS status,
+  CASE WHEN (SELECT hit FROM f1) THEN 'rule:underage_purchases'
+       WHEN (SELECT hit FROM f2) THEN 'rule:order_limit_exceeded' END AS reason
+FROM batch
+"""
+
+RULE_GATE_INTENDED_SQL = f"""
+WITH bl AS (
+  SELECT DISTINCT ol.line_item_id, ol.order_id, ol.product_id FROM order_line ol
+  WHERE ol.order_id IN (SELECT order_id FROM order_header WHERE entered_at >= TIMESTAMP '2026-06-01 00:00:00')),
+under AS (SELECT line_item_id FROM ({UNDERAGE_PURCHASES_INTENDED_SQL})),
+blocked AS (SELECT DISTINCT product_id FROM maker_product
+            WHERE manufacturer_id IN (SELECT manufacturer_id FROM ({LOW_RATED_MANUFACTURER_INTENDED_SQL}))),
+over AS (SELECT order_id, product_id FROM ({ORDER_LIMIT_EXCEEDED_INTENDED_SQL})),
+r AS (
+  SELECT bl.line_item_id, CASE
+    WHEN bl.line_item_id IN (SELECT line_item_id FROM under) THEN 'rule:underage_purchases'
+    WHEN bl.product_id IN (SELECT product_id FROM blocked) THEN 'rule:low_rated_manufacturer'
+    WHEN EXISTS (SELECT 1 FROM over WHERE over.order_id = bl.order_id AND over.product_id = bl.product_id)
+      THEN 'rule:order_limit_exceeded' END AS reason
+  FROM bl)
+SELECT line_item_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM r
+"""

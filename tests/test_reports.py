@@ -57,6 +57,8 @@ METRICS_AND_RULES = [
     ("order_limit_exceeded", RU.order_limit_exceeded, RU.ORDER_LIMIT_EXCEEDED_SQL),
     ("order_limit_exceeded_intended", RU.order_limit_exceeded_intended, RU.ORDER_LIMIT_EXCEEDED_INTENDED_SQL),
     ("rule_flags", RU.rule_flags, RU.RULE_FLAGS_SQL),
+    ("rule_gate", RU.rule_gate, RU.RULE_GATE_SQL),
+    ("rule_gate_intended", RU.rule_gate_intended, RU.RULE_GATE_INTENDED_SQL),
 ]
 
 
