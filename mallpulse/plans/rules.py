@@ -1,8 +1,8 @@
 """Business-rule audits: the rows that break each rule, rule flags and load gates.
 
 Each audit returns its violating rows; a flag is whether any exists.  The
-as-written forms follow the rules as stated in the original checks; the
-intended forms follow their stated purpose.
+as-written forms evaluate each rule literally, over the whole database; the
+intended forms evaluate what the rule is for.
 """
 
 from __future__ import annotations
