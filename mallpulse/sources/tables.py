@@ -33,14 +33,15 @@ def load_tables(spark: SparkSession, data_dir: str, names=TABLES) -> Tables:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for this run under the cluster's shared checkpoint folder.
+    """A fresh folder for this run on storage that all executors share.
 
-    The folder comes from ``spark.checkpoint.dir``, which a cluster points at
-    shared storage; nothing is written to a machine-local folder.
+    It lies in the folder that ``spark.checkpoint.dir`` names or, where that is unset, in /tmp/mallpulse on the
+    session's default file system, which on a cluster is the shared one.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        base = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration()).makeQualified(hadoop.Path("/tmp")).toString()
     return f"{base.rstrip('/')}/mallpulse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
