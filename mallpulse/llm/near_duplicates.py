@@ -78,8 +78,9 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     out = np.zeros((n, n), np.float32)
-    step = max(64, (1 << 22) // n)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    step = max(1, min(columns, max(64, (1 << 22) // n)))
+    for low in range(0, columns, step):
         a, b = np.searchsorted(column, [low, low + step])
         present = np.zeros((n, step), np.float32)
         present[owner[a:b], column[a:b] - low] = 1
@@ -185,7 +186,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, folder:
     # Lists with the same first document, in one random order of all documents, are compared as one group.
     pivots = listed.groupBy("value").agg(F.min(F.struct(F.xxhash64("doc_id"), F.col("doc_id").alias("id"))).alias("p"),
                                          F.count("*").alias("n")).where("n > 1").select("value", F.col("p.id").alias("pivot"))
-    members = listed.join(pivots, "value").select("pivot", "doc_id", "n_shingles").distinct()
+    members = materialize(listed.join(pivots, "value").select("pivot", "doc_id", "n_shingles").distinct(), f"{folder}/members")
+    # A first document that is itself listed in an earlier group hands its group over: copies of one text then
+    # meet once instead of once for each first document among them.
+    earlier = members.join(members.select(F.col("pivot").alias("doc_id")).distinct(), "doc_id") \
+        .groupBy(F.col("doc_id").alias("pivot")).agg(F.min(F.struct(F.xxhash64("pivot"), F.col("pivot").alias("id"))).alias("p"))
+    members = members.join(earlier, "pivot").select(F.col("p.id").alias("pivot"), "doc_id", "n_shingles").distinct()
     sets = docs.join(_tasks(members), "doc_id").select("doc_id", "text", "tasks").mapInArrow(
         _grouped_sets(width), "pivot long, i int, j int, doc_id long, shingle_set binary")
     links = sets.groupBy("pivot", "i", "j").applyInArrow(_link_group(percent), "a long, b long")
