@@ -19,6 +19,7 @@ _MASK = (1 << 64) - 1
 
 _rng = np.random.default_rng(20)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+EXACT = _BYTE.copy()  # tells upper from lower case
 _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -66,13 +67,33 @@ def row_slices(texts: pa.Array, most: int = 4 * BLOCK) -> Iterator[tuple[int, in
         start = stop
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte spans [start, end) of at most BLOCK bytes of data."""
+def _block_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _UP[: len(data)], out=total[1:])
+    np.cumsum(table[data] * _UP[: len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * _DOWN[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = _BYTE) -> np.ndarray:
+    """Hashes of byte spans [start, end) in order. A span of more than BLOCK bytes is hashed part by part."""
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        origin = starts[first]
+        last = int(np.searchsorted(ends, origin + BLOCK, "right"))
+        if last == first:
+            whole = 0
+            for at in range(origin, ends[first], BLOCK):
+                part = data[at: min(at + BLOCK, ends[first])]
+                whole = (whole * _BASE + int(_block_hashes(part, np.array([0]), np.array([len(part)]), table)[0])) & _MASK
+            hashes[first] = whole
+            last = first + 1
+        else:
+            hashes[first:last] = _block_hashes(data[origin: ends[last - 1]], starts[first:last] - origin,
+                                               ends[first:last] - origin, table)
+        first = last
+    return hashes
+
+
 @dataclass
 class Words:
     """Words of consecutive rows: their hashes, byte spans in `data`, and the n + 1 word offsets of the rows."""
@@ -85,7 +106,7 @@ class Words:
 
 
 def words(texts: pa.Array) -> Words:
-    """Split and hash the words of every row. A word of more than BLOCK bytes is hashed part by part."""
+    """Split and hash the words of every row."""
     data, offsets = text_bytes(texts)
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)  # a word starts or ends before this byte
@@ -99,27 +120,26 @@ def words(texts: pa.Array) -> Words:
     if len(joined):
         marks = np.sort(np.concatenate([marks, joined, joined]))
     starts, ends = marks[0::2], marks[1::2]
-    hashes = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):
-        origin = starts[first]
-        last = int(np.searchsorted(ends, origin + BLOCK, "right"))
-        if last == first:
-            hashes[first] = _long_hash(data[origin: ends[first]])
-            last = first + 1
-        else:
-            hashes[first:last] = span_hashes(data[origin: ends[last - 1]], starts[first:last] - origin,
-                                             ends[first:last] - origin)
-        first = last
-    return Words(data, hashes, starts, ends, np.searchsorted(starts, offsets))
-
-
-def _long_hash(data: np.ndarray) -> int:
-    whole = 0
-    for at in range(0, len(data), BLOCK):
-        part = data[at: at + BLOCK]
-        whole = (whole * _BASE + int(span_hashes(part, np.array([0]), np.array([len(part)]))[0])) & _MASK
-    return whole
+    return Words(data, span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+
+
+def parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut spans longer than `most` bytes between characters: starts and ends of the parts, and each part's span."""
+    count = np.maximum(1, -(-(ends - starts) // most))
+    span = np.repeat(np.arange(len(starts)), count)
+    number = np.arange(len(span)) - np.repeat(np.cumsum(count) - count, count)
+    begin = starts[span] + number * most
+    for _ in range(3):  # a character has up to three bytes after its first
+        begin = begin - ((number > 0) & ((data[np.minimum(begin, len(data) - 1)] & 0xC0) == 0x80))
+    last = np.append(number[1:] == 0, True) if len(number) else number.astype(bool)
+    end = np.where(last, ends[span], np.append(begin[1:], 0)) if len(begin) else begin
+    return begin, end, span
+
+
+def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Copy byte spans one after the other: their bytes and the n + 1 offsets."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    return data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)], offsets
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
