@@ -40,7 +40,7 @@ def _lattices(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[tuple]:
     data, offsets = np.insert(data, offsets[:-1], 32), offsets + np.arange(len(offsets))
     made, at = [], 0
     while at < len(first):
-        stop = int(np.searchsorted(offsets, offsets[at] + BLOCK // 4, "right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[at] + BLOCK // 8, "right")) - 1
         made.append(Lattice(vocabulary, data[offsets[at]: offsets[stop]], offsets[at: stop + 1] - offsets[at]))
         at = stop
     return number, made, np.searchsorted(word, found.rows)
@@ -55,7 +55,7 @@ class LanguageModel:
     def identify(self, texts: pa.Array) -> pa.Array:
         """Struct of the most probable language and its posterior probability for each text."""
         codes, shares = [], []
-        for a, b in row_slices(texts, 8 * BLOCK):
+        for a, b in row_slices(texts, 4 * BLOCK):
             part = texts[a:b]
             scores = self._log_probabilities(part)
             known = _with_letters(part) & bool(self.languages)
@@ -90,7 +90,7 @@ def _piece_counts(vocabulary: Vocabulary, languages: list[str], weights: np.ndar
     def run(batches):
         total = np.zeros((len(vocabulary.pieces), len(languages)))
         for batch in batches:
-            for a, b in row_slices(batch.column(1), 4 * BLOCK):
+            for a, b in row_slices(batch.column(1), 2 * BLOCK):
                 number, lattices, rows = _lattices(vocabulary, batch.column(1)[a:b])
                 lang = np.array([place[x] for x in batch.column(0)[a:b].to_pylist()])
                 counts = np.zeros((int(number.max()) + 1 if len(number) else 0, len(languages)))

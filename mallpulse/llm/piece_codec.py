@@ -9,6 +9,7 @@ only the words whose second choice costs least can differ in the n best segmenta
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,7 @@ class _Words:
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array, n: int) -> pa.Array:
     """Struct of the best pieces, their score, and the alternatives, for each text."""
     flat, ends, scores, others = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(0)], []
-    for a, b in row_slices(texts):
+    for a, b in row_slices(texts, 2 * BLOCK):
         data, offsets = text_bytes(texts[a:b])
         filled = offsets[:-1][np.diff(offsets) > 0]
         offsets = offsets + np.concatenate([[0], np.cumsum(np.diff(offsets) > 0)])
@@ -116,23 +117,21 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array, n: int) -> pa.Array:
         scores.append(total[rows[1:]] - total[rows[:-1]])
         others += [known.alternatives(word[rows[k]: rows[k + 1]], n) for k in range(b - a)]
     return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(flat).astype(np.int32))),
+        [pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(flat).astype(np.int32, copy=False))),
          pa.array(np.concatenate(scores)), pa.array(others, _ALTERNATIVES)], ["pieces", "score", "alternatives"])
 
 
-def decode_pieces(vocabulary: Vocabulary, pieces: pa.Array) -> pa.Array:
-    """The text of each list of pieces; NULL for a NULL list. Bytes that are no UTF-8 text become U+FFFD."""
+def decode_pieces(vocabulary: Vocabulary, pieces: pa.Array) -> Iterator[str | None]:
+    """The text of each list of pieces; None for a NULL list. Bytes that are no UTF-8 text become U+FFFD."""
     sizes = np.array([len(p) for p in vocabulary.pieces])
     table, starts = np.frombuffer(b"".join(vocabulary.pieces), np.uint8), np.cumsum(sizes) - sizes
-    out = []
-    for k in range(len(pieces)):
-        if not pieces[k].is_valid:
-            out.append(None)
-            continue
-        ids = np.asarray(pieces[k].values)
-        data, _ = gather(table, starts[ids], starts[ids] + sizes[ids])
-        out.append(data[1:].tobytes().decode("utf-8", "replace"))
-    return pa.array(out, pa.string())
+    for listed in pieces:
+        if listed.is_valid:
+            ids = np.asarray(listed.values)
+            data, _ = gather(table, starts[ids], starts[ids] + sizes[ids])
+            yield data[1:].tobytes().decode("utf-8", "replace")
+        else:
+            yield None
 
 
 def encode_pieces(model: str | None = None, n: int = N_BEST, text: str = "text") -> Column:
@@ -153,16 +152,23 @@ def decoded_text(pieces: str, model: str | None = None) -> Column:
     vocabulary = Vocabulary.load(model or default_model())
 
     def decode(lists: pa.Array) -> pa.Array:
-        return decode_pieces(vocabulary, lists)
+        return pa.array(decode_pieces(vocabulary, lists), pa.string())
     return F.arrow_udf(decode, "string").asNondeterministic()(F.col(pieces))
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, pieces, score and alternatives of every document, and whether its pieces decode to its text."""
-    encoded = docs.select("doc_id", "text", encode_pieces().alias("encoded"))
-    encoded = encoded.select("doc_id", "text", "encoded.*")
-    return encoded.withColumn("lossless", decoded_text("pieces") == F.coalesce("text", F.lit(""))) \
-        .withColumn("n_pieces", F.size("pieces")).drop("text")
+def encode_documents(docs: DataFrame, model: str | None = None, n: int = N_BEST) -> DataFrame:
+    """doc_id, pieces, score and alternatives of every document, and whether its pieces decode to its text.
+
+    Encoding and decoding share one function, so that a task needs one Python worker and not two.
+    """
+    vocabulary = Vocabulary.load(model or default_model())
+
+    def encode(texts: pa.Array) -> pa.Array:
+        found = encode_texts(vocabulary, texts, n)
+        same = [a == (b.as_py() or "") for a, b in zip(decode_pieces(vocabulary, found.field("pieces")), texts)]
+        return pa.StructArray.from_arrays([*found.flatten(), pa.array(same, pa.bool_())], [*(f.name for f in found.type), "lossless"])
+    encoded = F.arrow_udf(encode, ENCODED + ", lossless boolean").asNondeterministic()("text")
+    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*").withColumn("n_pieces", F.size("pieces"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20  # bytes hashed at once: bounds the working memory, whatever the length of a text
+BLOCK = 1 << 19  # bytes hashed at once: bounds the working memory, whatever the length of a text
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -56,7 +56,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def row_slices(texts: pa.Array, most: int = 4 * BLOCK) -> Iterator[tuple[int, int]]:
+def row_slices(texts: pa.Array, most: int = 2 * BLOCK) -> Iterator[tuple[int, int]]:
     """Row ranges (start, stop) whose texts have about `most` bytes together, or that hold one longer text."""
     _, offsets = text_bytes(texts)
     start = 0
