@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mallpulse.llm.packing import packed, unpacked
 from mallpulse.llm.words import mix
 from mallpulse.operators.ranges import range_bounds, range_number
 
@@ -127,22 +128,22 @@ def fingerprint(text: str = "text") -> Column:
 
 
 def with_next_text(docs: DataFrame, ranges: int = 256) -> DataFrame:
-    """Add the text of the next document by ascending doc_id; the first follows the last.
+    """Pair every document with the next one by ascending doc_id; the first follows the last.
 
-    Columns: doc_id, text, next_text. Equal ids are ordered by text, and rows without an id come first. Documents
-    are cut into ranges of ids, so no task sorts them all; the last of each range gets the first of the next.
+    Columns: doc_id, text, next_text, the texts packed. Equal ids are in the order of a hash of their texts, and
+    rows without an id come first. Documents are cut into ranges of ids, so no task sorts them all; the last of
+    each range gets the first of the next.
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"))
-    number = range_number("key", range_bounds(docs, "key", ranges))
-    docs = docs.withColumn("range", number)
+    docs = docs.withColumn("range", range_number("key", range_bounds(docs, "key", ranges)))
     firsts = [tuple(r) for r in docs.groupBy("range").agg(F.min("key")).orderBy("range").collect()]
-    heads = [(r, k) for (r, _), (_, k) in zip(firsts, firsts[1:] + firsts[:1])]
-    heads = docs.sparkSession.createDataFrame(heads, "range int, key long")
-    heads = docs.select("key", "text").join(F.broadcast(heads), "key").groupBy("range").agg(F.min("text").alias("head"))
-    order = Window.partitionBy("range").orderBy("key", "text")
-    ordered = docs.withColumn("after", F.lead(F.struct("text")).over(order))
-    return ordered.join(heads, "range", "left").select(
-        "doc_id", "text", F.when(F.col("after").isNull(), F.col("head")).otherwise(F.col("after.text")).alias("next_text"))
+    follows = docs.sparkSession.createDataFrame([(r, k) for (r, _), (_, k) in zip(firsts, firsts[1:] + firsts[:1])], "range int, key long")
+    place = F.xxhash64("text").alias("place")
+    heads = docs.select("key", "text").join(F.broadcast(follows), "key").groupBy("range").agg(F.min_by("text", F.xxhash64("text")).alias("text")) \
+        .select("range", packed().alias("head"))
+    order = Window.partitionBy("range").orderBy("key", "place")
+    ordered = docs.select("doc_id", "key", "range", place, packed().alias("text")).withColumn("after", F.lead("text").over(order))
+    return ordered.join(heads, "range", "left").select("doc_id", "text", F.coalesce("after", "head").alias("next_text"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +155,6 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = with_next_text(spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet"))
 
     def compare(texts: pa.Array, following: pa.Array) -> pa.Array:
-        return _compare(texts, following)
+        return _compare(unpacked(texts), unpacked(following))
     kind = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
     return pairs.select("doc_id", F.arrow_udf(compare, kind).asNondeterministic()("text", "next_text").alias("c")).select("doc_id", "c.*")
