@@ -2,10 +2,10 @@
 
 New rows get ``base + k`` where ``k`` is the row's 1-based rank in the order
 of a unique column (the request id).  A global ``row_number`` window would
-pull every row into one task; instead the rows are range-partitioned on the
-order column (Spark samples balanced bounds), each partition is sorted, the
-small table of per-partition counts gives each partition its offset, and a
-row's rank is its partition's offset plus its position inside the partition.
+pull every row into one task; instead the rows are cut into ranges whose
+bounds are plain values in the plan, each range is ranked by itself, and the
+small table of range sizes gives each range its offset.  Rows and sizes thus
+always agree on the ranges, however often the plan is evaluated.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in its low 33 bits
+from mallpulse.operators.ranges import range_bounds, range_number
 
 
 def max_id(df: DataFrame, col: str) -> int:
@@ -28,29 +28,12 @@ def assign_keys(rows: DataFrame, order_col: str, base: int, id_col: str,
 
     The ids are consecutive and the same however the input is split.
     """
-    spark = rows.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (rows.repartitionByRange(n, F.col(order_col))
-              .sortWithinPartitions(order_col)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)))
-    # One row per partition: bounded by the partition count, so broadcasting it is safe.
-    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    out = ranked.join(F.broadcast(offsets), "_part")
-    return (out.withColumn(id_col, F.lit(base) + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1)
-            .drop("_part", "_pos", "_off"))
-
-
-def number_requests(rows: DataFrame, order_col: str, bases: dict[str, int]) -> DataFrame:
-    """Give each row one new id per entry of ``bases`` (column name → largest existing id).
-
-    Used when one request creates a parent and a child row: both ids come from
-    the same rank, so the child can point at the parent made by its request.
-    """
-    out = assign_keys(rows, order_col, 0, "_rank")
-    for col, base in bases.items():
-        out = out.withColumn(col, F.col("_rank") + F.lit(base))
-    return out.drop("_rank")
+    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.withColumn("_range", range_number(order_col, range_bounds(rows, order_col, n)))
+    # One row per range: bounded by the number of ranges, so broadcasting it is safe.
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
+    return ranged.withColumn("_place", place).join(F.broadcast(offsets), "_range") \
+        .withColumn(id_col, F.lit(base) + F.col("_before") + F.col("_place")).drop("_range", "_place", "_before")

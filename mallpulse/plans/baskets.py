@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.text import strip_space
+from mallpulse.operators.components import connected_components
 from mallpulse.sources.tables import materialize, work_dir
 
 
@@ -33,15 +34,13 @@ def _norm(c):
     return F.lower(strip_space(F.col(c)))
 
 
-def shopper_identity_clusters(t, checkpoint_every=2, max_rounds=100) -> DataFrame:
+def shopper_identity_clusters(t) -> DataFrame:
     """Connected components of shoppers linked by equal email or equal name and phone.
 
     Each shared key links its shoppers to the key's smallest id (a star, not
-    all pairs).  Labels then propagate as the minimum over neighbours until
-    nothing changes; each round is written out so lineage stays short and a
-    lost executor only repeats one round.  Columns: customer_id, cluster_id, cluster_size.
+    all pairs).  Only linked shoppers take part in the search for components;
+    the others are clusters of their own.  Columns: customer_id, cluster_id, cluster_size.
     """
-    spark = t["shopper"].sparkSession
     s = t["shopper"].select("customer_id", _norm("email").alias("e"),
                             F.concat_ws("|", _norm("first_name"), _norm("last_name"), _norm("phone_number")).alias("np"),
                             F.col("phone_number").isNotNull().alias("has_phone"))
@@ -51,23 +50,13 @@ def shopper_identity_clusters(t, checkpoint_every=2, max_rounds=100) -> DataFram
     hub = keyed.groupBy("k").agg(F.min("customer_id").alias("hub"))
     star = keyed.join(hub, "k").where(F.col("customer_id") != F.col("hub")).select(
         F.col("customer_id").alias("src"), F.col("hub").alias("dst"))
-    edges = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    base = work_dir(spark, "identity")
-    edges = materialize(edges, f"{base}/edges")
-    labels = materialize(s.select("customer_id", F.col("customer_id").alias("label")), f"{base}/labels-0")
-    for i in range(1, max_rounds + 1):
-        offers = edges.join(labels.withColumnRenamed("customer_id", "dst"), "dst") \
-            .groupBy(F.col("src").alias("customer_id")).agg(F.min("label").alias("offer"))
-        new = labels.join(offers, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-        new = materialize(new, f"{base}/labels-{i}")
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("customer_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    folder = work_dir(star.sparkSession, "identity")
+    groups = materialize(connected_components(star, f"{folder}/rounds"), f"{folder}/groups")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    linked = groups.join(sizes, "component")
+    return s.select("customer_id").join(linked, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).cast("long").alias("cluster_size"))
 
 
 # Reference SQL (DuckDB dialect): all pairs of distinct products per order, unpruned.

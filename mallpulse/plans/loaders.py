@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp, parse_time_of_day
-from mallpulse.functions.text import (name_key, parse_cost, parse_quantity, trimmed_length)
+from mallpulse.functions.text import (name_key, parse_amount, parse_cost, parse_quantity, trimmed_length)
 from mallpulse.operators.keys import assign_keys, max_id
 from mallpulse.operators.relations import codes
 from mallpulse.operators.resolve import resolve_key
@@ -107,9 +107,9 @@ def resolve_product_names(requests: DataFrame, product: DataFrame) -> DataFrame:
                     "product_id", F.col("product_matches").alias("n_matches"))
 
 
-def _resolve_products(requests: DataFrame, product: DataFrame) -> DataFrame:
-    dim = product.select("product_id", "product_name", parse_cost("cost").alias("_cost"))
-    req = requests.withColumn("_req_cost", parse_cost("cost"))
+def _resolve_products(requests: DataFrame, product: DataFrame, read_cost=parse_cost) -> DataFrame:
+    dim = product.select("product_id", "product_name", read_cost("cost").alias("_cost"))
+    req = requests.withColumn("_req_cost", read_cost("cost"))
     return resolve_key(req, dim, [("product_name", "product_name"), ("_req_cost", "_cost")],
                        "product_id", "product", normalise={"product_name"}).drop("_req_cost")
 
@@ -161,13 +161,13 @@ def load_line_items(t, requests: DataFrame | None = None, id_base: int | None =
     req = requests if requests is not None else t["line_request"]
     req = req.select("request_id", "product_name", "cost", "first_name", "last_name", "email", "quantity",
                      "order_id")
-    r = _resolve_products(req, t["product"])
+    r = _resolve_products(req, t["product"], parse_amount)  # a line's cost has no upper bound
     r = _resolve_customers(r, t["shopper"])
     r = _resolve_orders(r, t["order_header"])
     q = F.col("quantity")
     reason = first_failure(
         (q.isNotNull() & parse_quantity(q).isNull(), "bad_value:quantity"),
-        (F.col("cost").isNotNull() & parse_cost("cost").isNull(), "bad_value:cost"),
+        (F.col("cost").isNotNull() & parse_amount("cost").isNull(), "bad_value:cost"),
         *_lookup_reason("product", "product"),
         *_lookup_reason("customer", "customer"),
         *_lookup_reason("orders", "orders"),
@@ -311,7 +311,7 @@ def load_manufacturer_products(t, requests: DataFrame) -> DataFrame:
     """
     r = resolve_key(requests, codes(t, "manufacturer"), [("manufacturer_name", "code_name")], "code_id",
                     "manufacturer", normalise={"code_name"})
-    dim = t["product"].select("product_id", "product_name", parse_cost("cost").alias("_cost"))
+    dim = t["product"].select("product_id", "product_name", parse_amount("cost").alias("_cost"))
     r = resolve_key(r, dim, [("product_name", "product_name"), ("cost", "_cost")], "product_id", "product",
                     normalise={"product_name"})
     reason = first_failure(*_lookup_reason("manufacturer", "manufacturer"), *_lookup_reason("product", "product"))
@@ -367,6 +367,11 @@ def cost_sql(col: str) -> str:
     return _COST_SQL.replace("{c}", col)
 
 
+def amount_sql(col: str) -> str:
+    """DuckDB expression reading a typed cost like :func:`parse_amount`."""
+    return cost_sql(col).replace("DECIMAL(10,5)", "DECIMAL(38,5)")
+
+
 def quantity_sql(col: str) -> str:
     """DuckDB expression reading a quantity like :func:`parse_quantity`."""
     return _QTY_SQL.replace("{c}", col)
@@ -439,7 +444,7 @@ LOAD_LINE_ITEMS_SQL = _LINE_LOOKUPS_SQL + f""",
 reasons AS (
   SELECT j2.*, CASE
     WHEN quantity IS NOT NULL AND {quantity_sql('quantity')} IS NULL THEN 'bad_value:quantity'
-    WHEN cost IS NOT NULL AND {cost_sql('cost')} IS NULL THEN 'bad_value:cost'
+    WHEN cost IS NOT NULL AND {amount_sql('cost')} IS NULL THEN 'bad_value:cost'
     WHEN pn = 0 THEN 'not_found:product' WHEN pn > 1 THEN 'ambiguous:product'
     WHEN cn = 0 THEN 'not_found:customer' WHEN cn > 1 THEN 'ambiguous:customer'
     WHEN onum = 0 THEN 'not_found:orders' WHEN onum > 1 THEN 'ambiguous:orders'

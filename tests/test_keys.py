@@ -37,3 +37,13 @@ def test_resolve_on_two_columns(spark):
     got = {r.request_id: r.p_status for r in out.collect()}
     assert got == {1: "ambiguous", 2: "ok", 3: "not_found"}
     assert out.where(F.col("p_id").isNotNull()).count() == 1
+
+
+def test_written_ids_are_rank_after_the_largest(spark, scratch_dir):
+    n = 300_000
+    rows = spark.range(0, n, 1, 7).select((F.col("id") * 7919 % n * 3).alias("request_id"), F.col("id").cast("string").alias("note"),
+                                          F.rand(3).alias("weight")).repartition(6, "note")
+    assign_keys(rows, "request_id", 50, "new_id", num_partitions=4).write.parquet(f"{scratch_dir}/ids")
+    got = spark.read.parquet(f"{scratch_dir}/ids")
+    assert got.count() == n
+    assert got.where(F.col("new_id") != F.col("request_id") / 3 + 51).count() == 0
