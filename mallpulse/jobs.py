@@ -208,6 +208,57 @@ def load_line_items(spark, data_dir):
                     {"order_line": loaders.LINE_ITEM_COLUMNS})
 
 
+def load_orders(spark, data_dir, requests: DataFrame):
+    """Append an order for each accepted request (columns: see `loaders.load_orders`)."""
+    done = run_load(spark, loaders.load_orders(_t(spark, data_dir), requests), "load_orders",
+                    {"order_header": loaders.ORDER_COLUMNS})
+    return done.drop("entered_at")
+
+
+def load_products(spark, data_dir, requests: DataFrame):
+    """Append a product type and its product for each accepted request."""
+    done = run_load(spark, loaders.load_products(_t(spark, data_dir), requests), "load_products", {
+        "ref_code": (F.col("product_type_id").alias("code_id"), F.lit("product_type").alias("code_set"),
+                     F.col("product_type_name").alias("code_name"), F.col("product_type_descr").alias("code_descr")),
+        "product": ("product_id", "product_name", "product_type_id", "product_descr", "cost")})
+    return done.select("request_id", "status", "reason", "product_type_id", "product_id", "cost")
+
+
+def load_reviews(spark, data_dir, requests: DataFrame):
+    """Append a review for each accepted request."""
+    done = run_load(spark, loaders.load_reviews(_t(spark, data_dir), requests), "load_reviews",
+                    {"product_review": loaders.REVIEW_COLUMNS})
+    return done.select("request_id", "status", "reason", "review_id", "product_id", "rating_id")
+
+
+def load_stores(spark, data_dir, requests: DataFrame):
+    """Append a store for each accepted request."""
+    done = run_load(spark, loaders.load_stores(_t(spark, data_dir), requests), "load_stores",
+                    {"shop": ("store_id", "store_name", "location_id", "phone_number", "store_type_id")})
+    return done.select("request_id", "status", "reason", "store_id", "location_id", "store_type_id")
+
+
+def load_malls(spark, data_dir, requests: DataFrame):
+    """Append a mall location and its mall for each accepted request."""
+    done = run_load(spark, loaders.load_malls(_t(spark, data_dir), requests), "load_malls", {
+        "mall_location": ("mall_location_id", "mall_location_descr", "address"),
+        "ref_code": (F.col("mall_id").alias("code_id"), F.lit("mall").alias("code_set"), F.col("mall_name").alias("code_name"),
+                     F.col("mall_descr").alias("code_descr"), "address")})
+    return done.select("request_id", "status", "reason", "mall_location_id", "mall_id")
+
+
+def load_schedules(spark, data_dir, requests: DataFrame):
+    """Append opening hours for each accepted request."""
+    return run_load(spark, loaders.load_schedules(_t(spark, data_dir), requests), "load_schedules",
+                    {"store_schedule": ("schedule_id", "store_id", "day_id", "open_time", "close_time")})
+
+
+def load_manufacturer_products(spark, data_dir, requests: DataFrame):
+    """Append a link from a manufacturer to a product for each accepted request."""
+    return run_load(spark, loaders.load_manufacturer_products(_t(spark, data_dir), requests), "load_manufacturer_products",
+                    {"maker_product": ("manufacturer_product_id", "manufacturer_id", "product_id")})
+
+
 # ---- clean tables, ingest and merges ----------------------------------------------------------
 
 def dedupe_order_lines(spark, data_dir):
@@ -219,7 +270,7 @@ def merge_order_lines(spark, data_dir):
     t = _t(spark, data_dir)
     base = work_dir(spark, "merge")
     lines.initial_line_table(t, f"{base}/order_line")
-    return lines.merge_lines(t["order_line"], f"{base}/order_line", f"{base}/staging")
+    return lines.merge_lines(t["order_line"], f"{base}/order_line")
 
 
 def ingest_retail_tables(spark, data_dir):
@@ -232,7 +283,7 @@ def ingest_retail_tables(spark, data_dir):
         checked = integrity.row_reasons(t, name).withColumn(
             "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
         checked.write.partitionBy("status").parquet(f"{base}/{name}")
-        reasons = spark.read.parquet(f"{base}/{name}")
+        reasons = spark.read.schema(checked.schema).parquet(f"{base}/{name}")
         parts.append(integrity.ingest_status(t, name, reasons))
     out = parts[0]
     for p in parts[1:]:

@@ -53,6 +53,19 @@ def existing(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None
     return df.join(p, key, "left_semi")
 
 
+SALTS = 16  # tasks over which the rows of one frequent key are dealt
+
+
+def spread_join(rows: DataFrame, per_key: DataFrame, key: str, deal_by: str, how: str = "inner") -> DataFrame:
+    """Join a large table to a table with few rows for each ``key``, without one task for a frequent key.
+
+    ``per_key`` is repeated SALTS times, and ``rows`` are dealt over the copies by the hash of ``deal_by``.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(SALTS)).cast("int"))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def rated_reviews(t) -> DataFrame:
     """Distinct reviews joined to their rating code: review_id, product_id, rating_id, rating."""
     ratings = codes(t, "rating").select(F.col("code_id").alias("rating_id"),

@@ -48,21 +48,14 @@ def approx_order_size_quantiles(t, quantiles=(0.5, 0.9, 0.99), accuracy=10000) -
         F.col("units").cast("long"))
 
 
-def approx_top_products(t, share=0.01, slack=0.001) -> DataFrame:
+def approx_top_products(t, share=0.01) -> DataFrame:
     """Products on at least ``share`` of all distinct order lines.
 
-    A frequent-items pass with support ``share - slack`` keeps at most
-    1/(share - slack) candidates per task (bounded memory, no false
-    negatives); only those candidates are then counted, and products under
-    ``share`` are dropped.  Columns: product_id, approx_lines.
+    Once copies of lines are collapsed, each task keeps one counter per product, which is less than a sketch
+    with candidates and a second pass would cost, so the counts are exact.  Columns: product_id, approx_lines.
     """
-    lines = distinct_lines(t).select("product_id")
-    support = max(share - slack, 1e-4)
-    cands = lines.stat.freqItems(["product_id"], support).first()[0]
-    cands = [c for c in cands if c is not None]
-    n = lines.agg(F.count(F.lit(1)).alias("n"))
-    counted = lines.where(F.col("product_id").isin(cands)).groupBy("product_id") \
-        .agg(F.count(F.lit(1)).alias("c"))
-    return counted.join(F.broadcast(n), how="inner", on=F.lit(True)) \
-        .where(F.col("c") >= F.lit(share) * F.col("n")) \
+    counts = distinct_lines(t).groupBy("product_id").agg(F.count(F.lit(1)).alias("c"))
+    total = counts.agg(F.sum("c").alias("n"))
+    return counts.join(F.broadcast(total), F.lit(True)) \
+        .where(F.col("product_id").isNotNull() & (F.col("c") >= F.lit(share) * F.col("n"))) \
         .select("product_id", F.col("c").cast("double").alias("approx_lines"))

@@ -27,18 +27,16 @@ def initial_line_table(t, path: str, cut=dt.datetime(2026, 6, 1)) -> DataFrame:
     return write_deduplicated_lines(lines, path)
 
 
-def merge_lines(batch: DataFrame, target_path: str, staging_path: str) -> DataFrame:
+def merge_lines(batch: DataFrame, target_path: str) -> DataFrame:
     """Insert batch rows whose line_item_id the target lacks; matching ids stay unchanged.
 
-    The new rows are first written to ``staging_path`` (so the anti join is not
-    re-evaluated against the growing target), then appended.  Running the merge
-    again finds nothing new, so reruns and restarts leave the table unchanged.
+    The anti join reads the files that the target had when the merge began, so its own appends do not disturb
+    it.  A merge that stopped midway can be run again: it adds the rows that are still missing, and no others.
     """
     spark = batch.sparkSession
     schema = SCHEMAS["order_line"]
     target = spark.read.schema(schema).parquet(target_path)
     new = batch.dropDuplicates(["line_item_id"]).select(*LINE_COLUMNS) \
         .join(target.select("line_item_id"), "line_item_id", "left_anti")
-    staged = materialize(new, staging_path)
-    append(staged, target_path)
+    append(new, target_path, "order_line")
     return spark.read.schema(schema).parquet(target_path)

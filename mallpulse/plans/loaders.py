@@ -17,6 +17,7 @@ from mallpulse.functions.text import (name_key, parse_amount, parse_cost, parse_
 from mallpulse.operators.keys import assign_keys, max_id
 from mallpulse.operators.relations import codes
 from mallpulse.operators.resolve import resolve_key
+from mallpulse.sources.schemas import SCHEMAS
 from mallpulse.sources.tables import append
 
 NAME_LIMIT = 100
@@ -62,17 +63,24 @@ def finish(checked: DataFrame, reason: F.Column, ids: dict[str, int], values: di
     return acc.unionByName(rej)
 
 
+def _texts(*names: str) -> dict[str, F.Column]:
+    """Request columns that a load appends as they are."""
+    return {n: F.col(n).cast("string") for n in names}
+
+
 def write_load(result: DataFrame, target_dir: str | dict, rejects_dir: str, columns) -> None:
     """Append accepted rows to the target table(s) and write rejects with their reason.
 
     ``result`` should be a written (materialised) table so that ids do not
     shift between the writes.  ``target_dir`` may map table paths to their
     columns, written in order (parents first, so a failure leaves no orphans).
+    A folder named after a declared table gets rows of that table's schema.
     """
     acc = result.where(F.col("status") == "accepted")
     targets = target_dir if isinstance(target_dir, dict) else {target_dir: columns}
     for path, cols in targets.items():
-        append(acc.select(*cols), path)
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        append(acc.select(*cols), path, name if name in SCHEMAS else None)
     result.where(F.col("status") == "rejected").select("request_id", "reason") \
         .write.mode("append").parquet(rejects_dir)
 
@@ -190,19 +198,19 @@ def load_orders(t, requests: DataFrame, as_of=None) -> DataFrame:
     """New orders from requests naming the order type and the shopper, dated on ``as_of``.
 
     Request columns: request_id, order_type_name, first_name, last_name, email.
-    Columns: request_id, status, reason, order_id, customer_id, order_type_id, order_date.
+    Columns: request_id, status, reason, order_id, customer_id, order_type_id, order_date, entered_at.
     """
-    day = as_timestamp(as_of).date()
+    now = as_timestamp(as_of)
     r = _resolve_customers(requests, t["shopper"])
     types = codes(t, "order_type")
     r = resolve_key(r, types, [("order_type_name", "code_name")], "code_id", "order_type", normalise={"code_name"})
     reason = first_failure(*_lookup_reason("customer", "customer"), *_lookup_reason("order_type", "order_type"))
     return finish(r, reason, {"order_id": max_id(t["order_header"], "order_id")},
                   {"customer_id": F.col("customer_id"), "order_type_id": F.col("order_type_id"),
-                   "order_date": F.lit(day)})
+                   "order_date": F.lit(now.date()), "entered_at": F.lit(now).cast("timestamp_ntz")})
 
 
-ORDER_COLUMNS = ("order_id", "order_type_id", "customer_id", "order_date")
+ORDER_COLUMNS = ("order_id", "order_type_id", "customer_id", "order_date", "entered_at")
 
 
 # ---- products and product types ---------------------------------------------------------------
@@ -211,7 +219,8 @@ def load_products(t, requests: DataFrame) -> DataFrame:
     """New products, each with a new product type of its own, even for a known type name.
 
     Request columns: request_id, product_name, product_type_name, product_type_descr,
-    product_descr, cost.  Columns: request_id, status, reason, product_type_id, product_id, cost.
+    product_descr, cost.  Columns: request_id, status, reason, product_type_id, product_id, cost and the
+    request's texts.
     """
     c = F.col("cost")
     reason = first_failure(
@@ -222,7 +231,7 @@ def load_products(t, requests: DataFrame) -> DataFrame:
     )
     return finish(requests, reason,
                   {"product_type_id": max_id(t["ref_code"], "code_id"), "product_id": max_id(t["product"], "product_id")},
-                  {"cost": parse_cost("cost")})
+                  {"cost": parse_cost("cost"), **_texts("product_name", "product_descr", "product_type_name", "product_type_descr")})
 
 
 # ---- reviews ----------------------------------------------------------------------------------
@@ -231,7 +240,8 @@ def load_reviews(t, requests: DataFrame) -> DataFrame:
     """New reviews naming the product, its type, and the rating by short name and description.
 
     Request columns: request_id, review_name, review_descr, product_name, product_type_name,
-    rating_short_name, rating_descr.  Columns: request_id, status, reason, review_id, product_id, rating_id.
+    rating_short_name, rating_descr.  Columns: request_id, status, reason, review_id, product_id, rating_id,
+    review_name, review_descr.
     """
     r = resolve_key(requests, codes(t, "product_type"), [("product_type_name", "code_name")], "code_id",
                     "product_type", normalise={"code_name"})
@@ -242,7 +252,7 @@ def load_reviews(t, requests: DataFrame) -> DataFrame:
     reason = first_failure(*_lookup_reason("product_type", "product_type"), *_lookup_reason("product", "product"),
                            *_lookup_reason("rating", "rating"), *_too_long(["review_name", "review_descr"]))
     return finish(r, reason, {"review_id": max_id(t["product_review"], "review_id")},
-                  {"product_id": F.col("product_id"), "rating_id": F.col("rating_id")})
+                  {"product_id": F.col("product_id"), "rating_id": F.col("rating_id"), **_texts("review_name", "review_descr")})
 
 
 REVIEW_COLUMNS = ("review_id", "review_name", "review_descr", "product_id", "rating_id")
@@ -254,7 +264,7 @@ def load_stores(t, requests: DataFrame) -> DataFrame:
     """New stores naming their location and store type.
 
     Request columns: request_id, store_name, location_name, phone_number, store_type_name.
-    Columns: request_id, status, reason, store_id, location_id, store_type_id.
+    Columns: request_id, status, reason, store_id, location_id, store_type_id, store_name, phone_number.
     """
     r = resolve_key(requests, codes(t, "location"), [("location_name", "code_name")], "code_id", "location",
                     normalise={"code_name"})
@@ -264,7 +274,8 @@ def load_stores(t, requests: DataFrame) -> DataFrame:
                            (F.col("store_name").isNull(), "null:store_name"),
                            *_too_long([("store_name", 100), ("phone_number", 20)]))
     return finish(r, reason, {"store_id": max_id(t["shop"], "store_id")},
-                  {"location_id": F.col("location_id"), "store_type_id": F.col("store_type_id")})
+                  {"location_id": F.col("location_id"), "store_type_id": F.col("store_type_id"),
+                   **_texts("store_name", "phone_number")})
 
 
 # ---- malls ------------------------------------------------------------------------------------
@@ -273,13 +284,14 @@ def load_malls(t, requests: DataFrame, existing_locations: DataFrame | None = No
     """A mall location and the mall pointing to it, from one request: both or neither.
 
     Request columns: request_id, address, mall_location_descr, mall_name, mall_descr.
-    Columns: request_id, status, reason, mall_location_id, mall_id.
+    Columns: request_id, status, reason, mall_location_id, mall_id and the request's texts.
     """
     reason = first_failure((F.col("address").isNull(), "null:address"),
                            (F.col("mall_name").isNull(), "null:mall_name"),
                            *_too_long(["address", "mall_location_descr", "mall_name", "mall_descr"]))
     base_loc = max_id(existing_locations, "mall_location_id") if existing_locations is not None else 0
-    return finish(requests, reason, {"mall_location_id": base_loc, "mall_id": max_id(t["ref_code"], "code_id")}, {})
+    return finish(requests, reason, {"mall_location_id": base_loc, "mall_id": max_id(t["ref_code"], "code_id")},
+                  _texts("address", "mall_location_descr", "mall_name", "mall_descr"))
 
 
 # ---- schedules --------------------------------------------------------------------------------

@@ -9,19 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mallpulse.operators.relations import codes, existing, rated_reviews
+from mallpulse.operators.relations import codes, existing, rated_reviews, spread_join
 
 
 def customer_order_count(t) -> DataFrame:
     """As written: every order row with its customer's order count (total_orders).
 
     Counts are aggregated per customer (partial aggregation absorbs the
-    busiest customer) and joined back, rather than computed by a window that
-    would hold all orders of one customer in one task.
+    busiest customer) and joined back with that customer's orders dealt over
+    several tasks; a window would hold them all in one.
     """
     orders = t["order_header"].select("order_id", "customer_id")
     n = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_orders"))
-    return orders.join(n, "customer_id").select("order_id", "customer_id", "total_orders")
+    return spread_join(orders, n, "customer_id", "order_id").select("order_id", "customer_id", "total_orders")
 
 
 def customer_order_count_intended(t) -> DataFrame:

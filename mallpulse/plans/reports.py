@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mallpulse.functions.clock import as_timestamp
 from mallpulse.operators.relations import (code_ids_named, distinct_lines, distinct_lines_by_order, existing,
                                            product_weights, products_of_type, rated_reviews,
-                                           stocking_paths, with_customer)
+                                           spread_join, stocking_paths, with_customer)
 
 
 def _one_row_total(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -34,7 +34,8 @@ def _weighted_lines(t, weights: DataFrame) -> DataFrame:
     Lines are filtered to weighted products before the replayed copies are
     collapsed, so only the matching lines are shuffled.
     """
-    lines = t["order_line"].select("line_item_id", "order_id", "product_id").join(weights, "product_id")
+    lines = t["order_line"].select("line_item_id", "order_id", "product_id")
+    lines = spread_join(lines, weights, "product_id", "line_item_id")
     return distinct_lines_by_order(lines)
 
 
@@ -104,7 +105,7 @@ def _scheduled_on(t, day) -> DataFrame:
 def repeat_customers_intended(t, store, mall, manufacturer, min_rating=4, threshold=3) -> DataFrame:
     """Shoppers with more than ``threshold`` distinct orders containing a qualifying product."""
     prods = _qualifying_products(t, store=store, mall=mall, manufacturer=manufacturer, min_rating=min_rating)
-    orders = t["order_line"].select("order_id", "product_id").join(prods, "product_id", "left_semi") \
+    orders = spread_join(t["order_line"].select("order_id", "product_id"), prods, "product_id", "order_id", "left_semi") \
         .select("order_id").distinct()
     per_customer = with_customer(orders, t).groupBy("customer_id") \
         .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold)
@@ -128,7 +129,7 @@ def store_category_customers_intended(t, mall, store, product_type) -> DataFrame
 
 
 def _distinct_buyers(t, prods: DataFrame, order_filter=None) -> DataFrame:
-    orders = t["order_line"].select("order_id", "product_id").join(prods, "product_id", "left_semi") \
+    orders = spread_join(t["order_line"].select("order_id", "product_id"), prods, "product_id", "order_id", "left_semi") \
         .select("order_id").distinct()
     heads = existing(t["order_header"].select("order_id", "customer_id", "order_date"),
                      t["shopper"], "customer_id")
@@ -175,8 +176,8 @@ def recent_heavy_buyers_intended(t, mall, product_type, as_of=None, days=7, thre
     products between ``as_of - days`` and ``as_of`` (dates, both included).  One row."""
     as_of = as_timestamp(as_of).date()
     prods = _qualifying_products(t, mall=mall, product_type=product_type)
-    lines = distinct_lines_by_order(t["order_line"].select("line_item_id", "order_id", "product_id", "quantity")
-                                    .join(prods, "product_id", "left_semi"))
+    lines = distinct_lines_by_order(spread_join(
+        t["order_line"].select("line_item_id", "order_id", "product_id", "quantity"), prods, "product_id", "order_id", "left_semi"))
     per_order = lines.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     in_window = F.col("order_date").between(F.date_sub(F.lit(as_of), days), F.lit(as_of))
     heads = existing(t["order_header"].select("order_id", "customer_id", "order_date"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mallpulse.sources.schemas import SCHEMAS, TABLES
 
@@ -55,6 +56,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table directory."""
+def append(df: DataFrame, path: str, table: str | None = None) -> None:
+    """Append rows to a Parquet table directory.
+
+    With ``table``, the rows take the declared columns and types of that table; columns that ``df`` lacks are NULL.
+    """
+    if table:
+        df = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in SCHEMAS[table].fields])
     df.write.mode("append").parquet(path)

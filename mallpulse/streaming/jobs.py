@@ -132,13 +132,10 @@ def run_order_limit_alerts(spark, source: str, order_header: DataFrame, product:
         df = df.persist()
         _write_batch(df, f"{out_dir}/totals", bid)
         over = df.where(F.col("total_quantity") > limit)
-        try:
+        if _exists(spark, f"{out_dir}/alerts"):
             earlier = spark.read.parquet(f"{out_dir}/alerts").where(F.col("batch_id") < bid) \
                 .select("order_id", "product_id")
             over = over.join(earlier, ["order_id", "product_id"], "left_anti")
-        except Exception as e:  # no alerts folder yet
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
         _write_batch(over.withColumn("alerted_in_batch", F.lit(bid)), f"{out_dir}/alerts", bid)
         df.unpersist()
 
@@ -203,11 +200,9 @@ def run_line_item_loader(spark, source: str, t, out_dir: str, checkpoint: str, f
     from mallpulse.plans.loaders import load_line_items
 
     base_dir = f"{checkpoint}/id_base"
-    try:
+    if _exists(spark, f"{base_dir}/_SUCCESS"):
         base = spark.read.parquet(base_dir).first()[0]
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
+    else:
         base = max_id(t["order_line"], "line_item_id")
         spark.createDataFrame([(base,)], "base bigint").write.mode("errorifexists").parquet(base_dir)
 

@@ -109,3 +109,31 @@ def test_write_load_round_trip(spark, t, scratch_dir):
     assert [tuple(r) for r in written] == [(52, 100, 10, 4)]
     assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/rejects").collect()] == [(2, "not_found:product")]
     assert res.where(F.col("status") == "accepted").count() + res.where(F.col("status") == "rejected").count() == 2
+
+
+def test_appended_rows_fit_their_table(spark, scratch_dir):
+    """Rows of every kind of load read back with the declared schema, beside older rows."""
+    from mallpulse.sources import read_table
+    from mallpulse.sources.tables import append
+    path = f"{scratch_dir}/product"
+    append(spark.createDataFrame([(1, "Mug", None, 3, "blue", "$5")], read_table(spark, f"{scratch_dir}", "product").schema), path, "product")
+    new = spark.createDataFrame([("Tea", 2, 4)], "product_name string, product_id int, product_type_id bigint") \
+        .withColumn("cost", F.lit("12.5").cast("decimal(10,5)"))
+    append(new, path, "product")
+    rows = {tuple(r) for r in read_table(spark, path, "product").collect()}
+    assert rows == {(1, "Mug", None, 3, "blue", "$5"), (2, "Tea", None, 4, None, "12.50000")}
+
+
+def test_product_load_appends_the_type_before_its_product(spark, t, small_dir):
+    from mallpulse import jobs
+    from mallpulse.sources import load_tables
+    reqs = spark.createDataFrame([(7, "Mug", "Cups", None, "blue", "$1,299.99"), (8, "Tea", None, None, None, "5"),
+                                  (9, "Pot", "Cups", "more cups", None, None)],
+                                 "request_id bigint, product_name string, product_type_name string, "
+                                 "product_type_descr string, product_descr string, cost string")
+    rows = {r.request_id: r for r in jobs.load_products(spark, small_dir, reqs).collect()}
+    old = load_tables(spark, small_dir)
+    first = old["product"].agg(F.max("product_id")).first()[0] + 1
+    kind = old["ref_code"].agg(F.max("code_id")).first()[0] + 1
+    assert [(rows[i].product_id, rows[i].product_type_id) for i in (7, 9)] == [(first, kind), (first + 1, kind + 1)]
+    assert (rows[8].status, rows[8].reason) == ("rejected", "null:product_type_name")

@@ -42,9 +42,9 @@ def test_not_null_and_length_checks(spark):
 def test_merge_is_idempotent(spark, tables, scratch_dir):
     target = f"{scratch_dir}/lines"
     LN.initial_line_table(tables, target, cut=dt.datetime(2026, 6, 1))
-    first = LN.merge_lines(tables["order_line"], target, f"{scratch_dir}/stage1")
+    first = LN.merge_lines(tables["order_line"], target)
     n = first.count()
-    again = LN.merge_lines(tables["order_line"], target, f"{scratch_dir}/stage2")
+    again = LN.merge_lines(tables["order_line"], target)
     assert again.count() == n == tables["order_line"].select("line_item_id").distinct().count()
     assert again.groupBy("line_item_id").count().where("count > 1").count() == 0
 
@@ -107,3 +107,14 @@ def test_odd_tables_run_through_every_check(spark):
     for df in (I.primary_key_violations(t), I.foreign_key_violations(t), I.not_null_violations(t),
                S.customer_purchase_summary(t), R.repeat_customers(t, "Tilda's", "Quel Galleria", "Caga Goods")):
         df.collect()
+
+
+def test_a_frequent_key_is_joined_in_several_tasks(spark):
+    from mallpulse.operators.relations import spread_join
+    rows = spark.range(4000).select(F.col("id"), (F.col("id") % 10 == 0).cast("long").alias("key"))
+    per_key = rows.groupBy("key").agg(F.count("*").alias("n"))
+    joined = spread_join(rows, per_key.hint("shuffle_hash"), "key", "id")
+    assert joined.groupBy("key").agg(F.count("*"), F.max("n")).orderBy("key").collect() == [(0, 3600, 3600), (1, 400, 400)]
+    salts = rows.select("key", F.pmod(F.xxhash64("id"), F.lit(16)).alias("salt")).distinct()
+    assert salts.count() == 32
+    assert spread_join(rows, per_key.where("key = 1"), "key", "id", "left_semi").count() == 400
