@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mallpulse.llm.packing import packed, unpacked
 from mallpulse.llm.words import row_slices, shingles, words
 from mallpulse.operators.components import connected_components
 from mallpulse.sources.tables import materialize, work_dir
@@ -109,10 +110,10 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out & likely
 
 
-def _link_group(percent: int):
+def _link_group(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table["shingle_set"].to_pylist()]
+        sets = list(_sets(unpacked(table["text"].combine_chunks()), width))
         linked = _linked(sets, percent)
         np.fill_diagonal(linked, True)
         label = np.arange(len(ids))
@@ -126,21 +127,6 @@ def _link_group(percent: int):
     return run
 
 
-def _grouped_sets(width: int):
-    def run(batches):
-        for batch in batches:
-            out = {"pivot": [], "i": [], "j": [], "doc_id": [], "shingle_set": []}
-            for doc, tasks, s in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), _sets(batch.column(1), width)):
-                for task in tasks:
-                    for name in ("pivot", "i", "j"):
-                        out[name].append(task[name])
-                    out["doc_id"].append(doc)
-                    out["shingle_set"].append(s.tobytes())
-            yield pa.RecordBatch.from_pydict(out, pa.schema([("pivot", pa.int64()), ("i", pa.int32()), ("j", pa.int32()),
-                                                             ("doc_id", pa.int64()), ("shingle_set", pa.binary())]))
-    return run
-
-
 def _tasks(members: DataFrame) -> DataFrame:
     """The comparison tasks of every document: doc_id, tasks array<struct<pivot, i, j>>.
 
@@ -192,9 +178,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, folder:
     earlier = members.join(members.select(F.col("pivot").alias("doc_id")).distinct(), "doc_id") \
         .groupBy(F.col("doc_id").alias("pivot")).agg(F.min(F.struct(F.xxhash64("pivot"), F.col("pivot").alias("id"))).alias("p"))
     members = members.join(earlier, "pivot").select(F.col("p.id").alias("pivot"), "doc_id", "n_shingles").distinct()
-    sets = docs.join(_tasks(members), "doc_id").select("doc_id", "text", "tasks").mapInArrow(
-        _grouped_sets(width), "pivot long, i int, j int, doc_id long, shingle_set binary")
-    links = sets.groupBy("pivot", "i", "j").applyInArrow(_link_group(percent), "a long, b long")
+    # A packed text takes a third of the space of its shingle set, so texts travel and sets are made on arrival.
+    texts = docs.select("doc_id", packed().alias("text")).join(_tasks(members), "doc_id") \
+        .select("doc_id", "text", F.explode("tasks").alias("task")).select("task.*", "doc_id", "text")
+    links = texts.groupBy("pivot", "i", "j").applyInArrow(_link_group(width, percent), "a long, b long")
     groups = materialize(connected_components(links, f"{folder}/components"), f"{folder}/groups")
     # A document's rows may belong to several classes if its doc_id repeats; ties between them are links too.
     own = sketched.join(classes, "set_key", "left").join(groups, F.col("first_id") == F.col("node"), "left")
