@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp, parse_time_of_day
-from mallpulse.functions.text import (name_key, parse_amount, parse_cost, parse_quantity, trimmed_length)
+from mallpulse.functions.text import (parse_amount, parse_cost, parse_quantity, trimmed_length)
 from mallpulse.operators.keys import assign_keys, max_id
 from mallpulse.operators.relations import codes
 from mallpulse.operators.resolve import resolve_key

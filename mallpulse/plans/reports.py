@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp
-from mallpulse.operators.relations import (code_ids_named, distinct_lines, distinct_lines_by_order, existing,
+from mallpulse.operators.relations import (code_ids_named, distinct_lines_by_order, existing,
                                            product_weights, products_of_type, rated_reviews,
                                            spread_join, stocking_paths, with_customer)
 
