@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, found through bottom-k sketches and confirmed on full shingle sets.
 
-Each document is a set of hashed word shingles; its sketch is the k smallest hashes. Inverted lists of the
-retained values bring together documents whose sketches overlap, an estimate on the sketch of the union
+Each document is a set of hashed word shingles; its sketch is the k smallest hashes. Inverted lists of
+neighbouring retained values bring together documents whose sketches overlap, an estimate on the sketch of the union
 drops most of the others, and the exact Jaccard similarity of the full sets decides.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.llm.packing import packed, unpacked
@@ -22,10 +22,12 @@ from mallpulse.operators.components import connected_components
 from mallpulse.sources.tables import materialize, work_dir
 
 SKETCH = 64  # retained hashes of each document
+LISTED = 32  # smallest retained hashes whose neighbouring pairs a document is listed under
+PAIRED = 75  # hundredths of similarity from which two sets always hold two neighbouring values in common
 SPREAD = 5.0  # standard deviations by which a sketch may understate a similarity
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20  # documents and shingles compared with each other in one task
 
-_SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, sketch array<long>, n_listed int"
+_SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, sketch array<long>"
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -40,30 +42,20 @@ def _slack(similarity: float, n: float) -> float:
     return SPREAD * math.sqrt(similarity * (1 - similarity) * n)
 
 
-def _listed(n: int, size: int, similarity: float) -> int:
-    """How many of its n retained values, rarest first, a document is listed under.
-
-    Similar documents share at least `shared` retained values, so they meet in one of the other n - shared + 1.
-    """
-    shared = similarity * n - (_slack(similarity, n) if size > similarity * SKETCH else 0)
-    return n - max(1, math.ceil(shared - 1e-9)) + 1 if n else 0
-
-
-def _sketches(width: int, similarity: float):
+def _sketches(width: int):
     def run(batches):
         for batch in batches:
-            ids, sizes, keys, kept, listed = batch.column(0), [], [], [], []
+            ids, sizes, keys, kept = batch.column(0), [], [], []
             for s in _sets(batch.column(1), width):
                 sizes.append(len(s))
                 keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                 kept.append(s[:SKETCH].view(np.int64))
-                listed.append(_listed(len(kept[-1]), len(s), similarity))
             ends = np.cumsum([0] + [len(k) for k in kept]).astype(np.int32)
             values = pa.array(np.concatenate(kept) if kept else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), values), pa.array(listed, pa.int32())],
-                ["doc_id", "n_shingles", "set_key", "sketch", "n_listed"])
+                 pa.ListArray.from_arrays(pa.array(ends), values)],
+                ["doc_id", "n_shingles", "set_key", "sketch"])
     return run
 
 
@@ -127,6 +119,20 @@ def _link_group(width: int, percent: int):
     return run
 
 
+def _lists(percent: int) -> Column:
+    """The inverted lists that a sketch belongs to.
+
+    Single values of a small vocabulary's shingles are in many documents, two that are next to each other in
+    hash order in few. The n hashes that two sets have in common and the d that they have not lie in random
+    order, so at a similarity of 80 % two common ones are neighbours in every union of up to LISTED values,
+    and among more values but for a chance of about 0.512 ** LISTED, or one in a billion.
+    """
+    if percent < PAIRED:
+        return F.col("sketch")
+    first = F.slice("sketch", 1, F.least(F.size("sketch"), F.lit(LISTED)) - 1)
+    return F.when(F.size("sketch") > 1, F.zip_with(first, F.slice("sketch", 2, F.size(first)), lambda a, b: F.xxhash64(a, b)))
+
+
 def _tasks(members: DataFrame) -> DataFrame:
     """The comparison tasks of every document: doc_id, tasks array<struct<pivot, i, j>>.
 
@@ -157,18 +163,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, folder:
     spark = docs.sparkSession
     folder = folder or work_dir(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = materialize(docs.mapInArrow(_sketches(width, percent / 100), _SKETCH_SCHEMA), f"{folder}/sketches")
+    sketched = materialize(docs.mapInArrow(_sketches(width), _SKETCH_SCHEMA), f"{folder}/sketches")
     # Equal sets are one class, compared once through its smallest document.
     classes = materialize(sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                           .agg(F.min("doc_id").alias("first_id")), f"{folder}/classes")
-    values = sketched.join(classes, (sketched.doc_id == classes.first_id) & (sketched.set_key == classes.set_key), "left_semi") \
-        .select("doc_id", "n_shingles", F.size("sketch").alias("n"), "n_listed", F.explode("sketch").alias("value"))
-    common = values.groupBy("value").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    of_doc = Window.partitionBy("doc_id", "n_shingles")
-    # Values of one document only come first in the order by rarity and lead nowhere; they just take up places.
-    place = F.col("n") - F.count("*").over(of_doc) + F.row_number().over(of_doc.orderBy("n_docs", "value"))
-    listed = materialize(values.join(common, "value").withColumn("place", place).where("place <= n_listed")
-                         .select("value", "doc_id", "n_shingles"), f"{folder}/lists")
+    listed = sketched.join(classes, (sketched.doc_id == classes.first_id) & (sketched.set_key == classes.set_key), "left_semi") \
+        .select("doc_id", "n_shingles", F.explode(_lists(percent)).alias("value"))
+    listed = materialize(listed, f"{folder}/lists")
     # Lists with the same first document, in one random order of all documents, are compared as one group.
     pivots = listed.groupBy("value").agg(F.min(F.struct(F.xxhash64("doc_id"), F.col("doc_id").alias("id"))).alias("p"),
                                          F.count("*").alias("n")).where("n > 1").select("value", F.col("p.id").alias("pivot"))
