@@ -38,10 +38,6 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles(found.hashes[found.rows[row]: found.rows[row + 1]], width))
 
 
-def _slack(similarity: float, n: float) -> float:
-    return SPREAD * math.sqrt(similarity * (1 - similarity) * n)
-
-
 def _sketches(width: int):
     def run(batches):
         for batch in batches:
@@ -81,39 +77,51 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Matrix of pairs whose Jaccard similarity is at least `percent` hundredths."""
-    kept = [s[:SKETCH] for s in sets]
-    common = _overlaps(kept)
-    last = np.array([s[-1] if len(s) == SKETCH else np.iinfo(np.uint64).max for s in kept], np.uint64)
-    upto = np.stack([np.searchsorted(s, last, "right") for s in kept])  # [a, b]: values of a up to b's last
-    size = np.array([len(s) for s in kept])
-    union = np.minimum(upto, size[:, None]) + np.minimum(upto.T, size[None, :]) - common
-    likely = common >= percent / 100 * union - _slack(percent / 100, 1) * np.sqrt(np.maximum(union, 1))
-    np.fill_diagonal(likely, False)
-    if not likely.any():
-        return likely
-    rows = np.flatnonzero(likely.any(1))
-    inter = _overlaps([sets[r] for r in rows]).astype(np.int64)
-    full = np.array([len(sets[r]) for r in rows])
-    exact = 100 * inter >= percent * (full[:, None] + full[None, :] - inter)
-    out = np.zeros_like(likely)
-    out[np.ix_(rows, rows)] = exact
-    return out & likely
-
-
-def _link_group(width: int, percent: int):
+def _likely(sketches: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Matrix of pairs that may be as similar, estimated on the sketch of their union."""
+    common = _overlaps(sketches)
+    size = np.array([len(s) for s in sketches])
+    last = np.array([s[-1] if len(s) == SKETCH else np.iinfo(s.dtype).max for s in sketches], sketches[0].dtype)
+    upto = np.stack([np.searchsorted(s, last, "right") for s in sketches])  # [a, b]: values of a up to b's last
+    union = upto + upto.T - common
+    return common >= similarity * union - SPREAD * np.sqrt(similarity * (1 - similarity) * np.maximum(union, 1))
+
+
+def _first_linked(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric matrix reaches."""
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(linked))
+    while True:
+        lowest = np.where(linked, label[None, :], len(label)).min(1)
+        if (lowest == label).all():
+            return label
+        label = lowest
+
+
+def _families(percent: int):
+    """Documents of one task that have a likely partner, under a name made from all documents of their family.
+
+    Two documents often meet in several tasks; the same family then has the same name and is compared once.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        ids, sketches = table["doc_id"].to_numpy(), table["sketch"].combine_chunks()
+        values, ends = sketches.flatten().to_numpy().view(np.uint32), sketches.offsets.to_numpy()
+        label = _first_linked(_likely(np.split(values, ends[1:-1] - ends[0]), percent / 100))
+        found, names = [ids[:0]], []
+        for first in np.flatnonzero(np.bincount(label) > 1):
+            found.append(np.unique(ids[label == first]))
+            name = int.from_bytes(hashlib.blake2b(found[-1].tobytes(), digest_size=8).digest(), "little", signed=True)
+            names += [name] * len(found[-1])
+        return pa.table({"family": pa.array(names, pa.int64()), "doc_id": np.concatenate(found)})
+    return run
+
+
+def _link_family(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         sets = list(_sets(unpacked(table["text"].combine_chunks()), width))
-        linked = _linked(sets, percent)
-        np.fill_diagonal(linked, True)
-        label = np.arange(len(ids))
-        while True:
-            lowest = np.where(linked, label[None, :], len(ids)).min(1)
-            if (lowest == label).all():
-                break
-            label = lowest
+        common, size = _overlaps(sets).astype(np.int64), np.array([len(s) for s in sets])
+        label = _first_linked((100 * common >= percent * (size[:, None] + size[None, :] - common)) & (common > 0))
         moved = np.flatnonzero(label != np.arange(len(ids)))
         return pa.table({"a": ids[moved], "b": ids[label[moved]]})
     return run
@@ -179,10 +187,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, folder:
     earlier = members.join(members.select(F.col("pivot").alias("doc_id")).distinct(), "doc_id") \
         .groupBy(F.col("doc_id").alias("pivot")).agg(F.min(F.struct(F.xxhash64("pivot"), F.col("pivot").alias("id"))).alias("p"))
     members = members.join(earlier, "pivot").select(F.col("p.id").alias("pivot"), "doc_id", "n_shingles").distinct()
+    # The upper halves of the values are enough to tell which documents of a task are worth comparing in full.
+    halves = F.transform("sketch", lambda x: F.shiftright(x, 32).cast("int")).alias("sketch")
+    families = sketched.select("doc_id", halves).join(_tasks(members), "doc_id") \
+        .select("doc_id", "sketch", F.explode("tasks").alias("task")).select("task.*", "doc_id", "sketch") \
+        .groupBy("pivot", "i", "j").applyInArrow(_families(percent), "family long, doc_id long")
+    families = materialize(families.distinct(), f"{folder}/families")
     # A packed text takes a third of the space of its shingle set, so texts travel and sets are made on arrival.
-    texts = docs.select("doc_id", packed().alias("text")).join(_tasks(members), "doc_id") \
-        .select("doc_id", "text", F.explode("tasks").alias("task")).select("task.*", "doc_id", "text")
-    links = texts.groupBy("pivot", "i", "j").applyInArrow(_link_group(width, percent), "a long, b long")
+    links = docs.select("doc_id", packed().alias("text")).join(families, "doc_id") \
+        .groupBy("family").applyInArrow(_link_family(width, percent), "a long, b long")
     groups = materialize(connected_components(links, f"{folder}/components"), f"{folder}/groups")
     # A document's rows may belong to several classes if its doc_id repeats; ties between them are links too.
     own = sketched.join(classes, "set_key", "left").join(groups, F.col("first_id") == F.col("node"), "left")
