@@ -175,8 +175,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, folder:
     # Equal sets are one class, compared once through its smallest document.
     classes = materialize(sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                           .agg(F.min("doc_id").alias("first_id")), f"{folder}/classes")
-    listed = sketched.join(classes, (sketched.doc_id == classes.first_id) & (sketched.set_key == classes.set_key), "left_semi") \
-        .select("doc_id", "n_shingles", F.explode(_lists(percent)).alias("value"))
+    listed = sketched.select("doc_id", "n_shingles", "set_key", _lists(percent).alias("lists")) \
+        .join(classes.withColumnRenamed("first_id", "doc_id"), ["doc_id", "set_key"], "left_semi") \
+        .select("doc_id", "n_shingles", F.explode("lists").alias("value"))
     listed = materialize(listed, f"{folder}/lists")
     # Lists with the same first document, in one random order of all documents, are compared as one group.
     pivots = listed.groupBy("value").agg(F.min(F.struct(F.xxhash64("doc_id"), F.col("doc_id").alias("id"))).alias("p"),
