@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.plans import approximate, baskets, integrity, lines, loaders, metrics, models, reports, rules, sales
+from mallpulse.plans import approximate, baskets, daily_sales, integrity, lines, loaders, metrics, models, reports
+from mallpulse.plans import rules, sales
 from mallpulse.plans import sql as sqlplans
 from mallpulse.sources.tables import load_tables, materialize, work_dir
 from mallpulse.streaming import jobs as streams
@@ -273,6 +274,14 @@ def merge_order_lines(spark, data_dir):
     return lines.merge_lines(t["order_line"], f"{base}/order_line")
 
 
+def refresh_daily_sales(spark, data_dir):
+    """Daily sales stored at a cut, then brought up to date with the orders entered since."""
+    t = _t(spark, data_dir)
+    base = work_dir(spark, "daily-sales")
+    daily_sales.store_daily_sales(t, base)
+    return daily_sales.refresh_daily_sales(t, base)
+
+
 def ingest_retail_tables(spark, data_dir):
     """Check every table, write clean and quarantined rows, return one status row per key."""
     t = _t(spark, data_dir)
