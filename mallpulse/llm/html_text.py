@@ -2,7 +2,8 @@
 
 Every block of text earns points for its length and its commas and passes them on to the elements around it,
 fewer with each step up. An element loses the share of its points that links make up of its text. The element
-with most points is the main container; it is kept together with those of its siblings that look like text.
+with most points, or the article around it, is the main container; it is kept together with those of its siblings
+that look like text, however short they are.
 """
 
 from __future__ import annotations
@@ -177,11 +178,23 @@ def main_text(source: str) -> str:
     density = [links[k] / chars[k] if chars[k] else 0.0 for k in range(n)]
     points = [p * (1 - d) for p, d in zip(points, density)]
     best = max(range(n), key=points.__getitem__)
+    most = points[best]
+    above = best
+    while above > 0:  # one long section does not stand for its article
+        above = page.parent[above]
+        if page.tag[above] == "article":
+            best = above
+    prose = [False] * n  # elements that hold a paragraph that is not mostly links
+    for element, text, linked in blocks:
+        if page.tag[element] in _PARAGRAPH and linked <= LINK_SHARE * len(text):
+            while element >= 0 and not prose[element]:
+                prose[element] = True
+                element = page.parent[element]
     kept = [False] * n
     for k in range(n):
         above = page.parent[k]
         sibling = k and above == page.parent[best] and density[k] <= LINK_SHARE and (
-            points[k] >= SIBLING_SHARE * points[best] or page.tag[k] in _PARAGRAPH or page.tag[k] == "header")
+            points[k] >= SIBLING_SHARE * most or prose[k] or page.tag[k] in _PARAGRAPH or page.tag[k] == "header")
         kept[k] = k == best or (k > 0 and kept[above]) or bool(sibling)
     return "\n".join(text for element, text, _ in blocks if kept[element])
 

@@ -141,6 +141,16 @@ def test_main_text_leaves_out_page_furniture():
     assert [html_text.main_text(x) for x in ("", "plain", "<p>a", "<" * 5)] == ["", "plain", "a", "<<<<<"]
 
 
+@pytest.mark.parametrize("outer, inner", [("article", "section"), ("div", "div"), ("article", "div><section")])
+def test_main_text_keeps_short_sections(outer, inner):
+    long, short = ["Long, " * 300 + str(k) for k in range(5)], ["Heading", "A short end."]
+    close = "></".join(inner.split("><")[::-1])
+    parts = "".join(f"<{inner}>" + "".join(f"<p>{t}</p>" for t in texts) + f"</{close}>" for texts in (long, short))
+    page = f"<body><nav><a href=/>Home</a></nav><{outer}>{parts}<div><p><a href=/x>Elsewhere</a></p></div></{outer}></body>"
+    got = html_text.main_text(page).split("\n")
+    assert got[:7] == long + short and "Home" not in got
+
+
 def test_token_totals_at_every_limit(spark):
     lengths = [0, 3, 3, 5, 2000, 70_000]
     limits = token_counts.context_limits(spark.createDataFrame([(n,) for n in lengths], "n long").groupBy(F.col("n").alias("n_tokens")).agg(F.count("*").alias("n_docs")))
