@@ -1,7 +1,8 @@
-"""Texts packed for a shuffle, which then writes about half as much."""
+"""Texts and numbers packed for a shuffle, which then writes about half as much."""
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column
@@ -20,3 +21,17 @@ def unpacked(values: pa.Array) -> pa.Array:
     """The texts of packed values."""
     expand = zstandard.ZstdDecompressor().decompress
     return pa.array((expand(v.as_py()).decode() for v in values), pa.large_string())
+
+
+def packed_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 to 2 ** 64 - 1, compressed."""
+    data = values.astype(np.uint64).tobytes()
+    planes = np.frombuffer(data, np.uint8).reshape(-1, 8).T.tobytes()  # sorted or small numbers share their high bytes
+    compress = zstandard.ZstdCompressor(level=1, write_checksum=False).compress
+    return min(b"\0" + compress(data), b"\1" + compress(planes), key=len)
+
+
+def numbers(value: bytes) -> np.ndarray:
+    """The numbers of a packed value."""
+    data = zstandard.ZstdDecompressor().decompress(value[1:])
+    return np.frombuffer(data, np.uint64) if value[0] == 0 else np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).reshape(-1)

@@ -174,3 +174,18 @@ def test_scores_beat_the_base_where_new_words_keep_coming(spark, scratch_dir):
     rows = np.arange(5)
     spelling = language_model.learn_spelling(rows * language_model.SYMBOLS + 97, np.ones(5))
     assert np.allclose((10 ** spelling.logs.astype(float)).sum(1), 1, atol=1e-3)
+
+
+def test_scores_depend_on_the_word_before(spark, scratch_dir):
+    rng = random.Random(10)
+    follows = {w: rng.sample(WORDS, 2) for w in WORDS}
+    texts = []
+    for _ in range(80):
+        said = [rng.choice(WORDS)]
+        while len(said) < 60:
+            said.append(rng.choice(follows[said[-1]]))
+        texts.append(said)
+    held = texts[:10]
+    rows = [(i, " ".join(t), i < 10) for i, t in enumerate(texts)] + [(100 + i, " ".join(rng.sample(t, len(t))), True) for i, t in enumerate(held)]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), f"{scratch_dir}/order").collect()}
+    assert all(np.isclose(got[i].base_score, got[100 + i].base_score) and got[i].score > got[100 + i].score + 20 for i in range(10))
