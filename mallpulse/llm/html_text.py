@@ -20,6 +20,7 @@ SIBLING_SHARE = 0.2  # of the container's points, which a sibling needs to be ke
 LINK_SHARE = 0.33  # of a sibling's text, above which it is a list of links
 
 _NAME = re.compile(r"(/?)([a-zA-Z][^\s/>]*)")
+_QUOTE_OR_END = re.compile(r"""=\s*(["'])|>""")
 _RAW = frozenset("script style noscript template iframe svg textarea title select object".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
@@ -91,14 +92,17 @@ class _Page:
         """Position after a tag, comment or declaration, or -1 if none follows. A quoted > does not end a tag."""
         if source.startswith("<!--", mark):
             return source.find("-->", mark + 4) + 3 if source.find("-->", mark + 4) >= 0 else len(source)
-        end = source.find(">", mark)
-        if end >= 0 and name and not name[1]:
-            inside = re.sub(r"""=\s*("[^"]*"|'[^']*')""", "", source[name.end(): end])
-            opened = re.search(r"""=\s*(["'])""", inside)
-            closed = source.find(opened[1], end, end + 5000) if opened else -1
-            if closed >= 0:  # an unclosed quote does not swallow the page
-                end = max(end, source.find(">", closed))
-        return end + 1 if end >= 0 else -1
+        first = source.find(">", mark)
+        end = name.end() if name and not name[1] else -1
+        while first >= 0 and end >= 0:
+            found = _QUOTE_OR_END.search(source, end)
+            if not found:
+                break  # a quote that swallows the rest of the page is not taken for one
+            if not found[1]:
+                return found.end()
+            closed = source.find(found[1], found.end())
+            end = closed + 1 if closed >= 0 else found.end()
+        return first + 1 if first >= 0 else -1
 
     def _say(self, text: str):
         if text:

@@ -151,6 +151,12 @@ def test_main_text_keeps_short_sections(outer, inner):
     assert got[:7] == long + short and "Home" not in got
 
 
+def test_main_text_leaves_out_long_attributes():
+    page = f"""<body><div data-a='{"<b>x</b> " * 2000}' data-b="1 > 0"><p>Text.</p></div></body>"""
+    assert html_text.main_text(page) == "Text."
+    assert html_text.main_text('<p title="open>Text.</p>') == "Text."
+
+
 def test_token_totals_at_every_limit(spark):
     lengths = [0, 3, 3, 5, 2000, 70_000]
     limits = token_counts.context_limits(spark.createDataFrame([(n,) for n in lengths], "n long").groupBy(F.col("n").alias("n_tokens")).agg(F.count("*").alias("n_docs")))
