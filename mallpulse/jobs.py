@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.plans import approximate, baskets, daily_sales, integrity, lines, loaders, metrics, models, reports
-from mallpulse.plans import rules, sales
+from mallpulse.plans import (approximate, baskets, corrections, daily_sales, integrity, lines, loaders, metrics, models,
+                             order_requests, people, reports, rules, sales)
 from mallpulse.plans import sql as sqlplans
 from mallpulse.sources.tables import load_tables, materialize, work_dir
 from mallpulse.streaming import jobs as streams
@@ -192,14 +192,13 @@ def assign_keys(spark, data_dir):
 
 
 def run_load(spark, result: DataFrame, purpose: str, targets: dict) -> DataFrame:
-    """Materialise a load result, append accepted rows to each target table and write rejects.
+    """Write a load result once, then add its accepted rows to the target tables and write its rejects, all or nothing.
 
-    ``targets`` maps a table name to its columns, in write order (parents first).
+    ``targets`` maps a table name to its columns.
     """
     base = work_dir(spark, purpose)
     done = materialize(result, f"{base}/result")
-    loaders.write_load(done, {f"{base}/tables/{name}": cols for name, cols in targets.items()},
-                       f"{base}/rejects", None)
+    loaders.write_load(done, f"{base}/tables", purpose, targets)
     return done
 
 
@@ -209,6 +208,35 @@ def load_line_items(spark, data_dir):
                     {"order_line": loaders.LINE_ITEM_COLUMNS})
 
 
+def orders_from_requests(spark, data_dir):
+    """New orders, one for each shopper and day, from the line requests that name no order."""
+    t = _t(spark, data_dir)
+    return order_requests.orders_from_requests(t, t["line_request"], work_dir(spark, "new-orders"))
+
+
+def load_daily_requests(spark, data_dir):
+    """Load all line requests day by day under the business rules for orders."""
+    t = _t(spark, data_dir)
+    return order_requests.load_daily_requests(t, t["line_request"], work_dir(spark, "daily-requests"))
+
+
+def suggest_product_names(spark, data_dir):
+    """The closest product name for every line request whose product name is unknown."""
+    t = _t(spark, data_dir)
+    return corrections.suggest_product_names(t["line_request"], t["product"])
+
+
+def register_shoppers(spark, data_dir):
+    """All shoppers, with the people added whom line requests name but no record matches."""
+    t = _t(spark, data_dir)
+    return people.register_shoppers(t, t["line_request"], work_dir(spark, "register"))
+
+
+def merge_shopper_records(spark, data_dir):
+    """One shopper record for each person, who takes over the orders of all records."""
+    return people.merge_shopper_records(_t(spark, data_dir), work_dir(spark, "merge-shoppers"))
+
+
 def load_orders(spark, data_dir, requests: DataFrame):
     """Append an order for each accepted request (columns: see `loaders.load_orders`)."""
     done = run_load(spark, loaders.load_orders(_t(spark, data_dir), requests), "load_orders",

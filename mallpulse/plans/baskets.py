@@ -41,12 +41,12 @@ def shopper_identity_clusters(t) -> DataFrame:
     all pairs).  Only linked shoppers take part in the search for components;
     the others are clusters of their own.  Columns: customer_id, cluster_id, cluster_size.
     """
-    s = t["shopper"].select("customer_id", _norm("email").alias("e"),
-                            F.concat_ws("|", _norm("first_name"), _norm("last_name"), _norm("phone_number")).alias("np"),
-                            F.col("phone_number").isNotNull().alias("has_phone"))
-    by_email = s.where(F.col("e").isNotNull()).select("customer_id", F.concat(F.lit("e:"), "e").alias("k"))
-    by_phone = s.where(F.col("has_phone")).select("customer_id", F.concat(F.lit("p:"), "np").alias("k"))
-    keyed = by_email.unionByName(by_phone)
+    s = t["shopper"].select("customer_id", *[_norm(c).alias(c) for c in ("email", "first_name", "last_name", "phone_number")])
+
+    def keyed_by(*columns: str) -> DataFrame:
+        # As JSON, so that no text can look like another combination of columns.
+        return s.dropna(subset=list(columns)).select("customer_id", F.to_json(F.struct(*columns)).alias("k"))
+    keyed = keyed_by("email").unionByName(keyed_by("first_name", "last_name", "phone_number"))
     hub = keyed.groupBy("k").agg(F.min("customer_id").alias("hub"))
     star = keyed.join(hub, "k").where(F.col("customer_id") != F.col("hub")).select(
         F.col("customer_id").alias("src"), F.col("hub").alias("dst"))

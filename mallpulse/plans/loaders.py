@@ -9,6 +9,8 @@ yields all of its rows or none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from mallpulse.functions.text import (parse_amount, parse_cost, parse_quantity,
 from mallpulse.operators.keys import assign_keys, max_id
 from mallpulse.operators.relations import codes
 from mallpulse.operators.resolve import resolve_key
-from mallpulse.sources.schemas import SCHEMAS
-from mallpulse.sources.tables import append
+from mallpulse.plans.guards import broken_rules, rating_rule
+from mallpulse.sources.batches import add_together
+from mallpulse.sources.tables import materialize, work_dir
 
 NAME_LIMIT = 100
 
@@ -42,25 +45,32 @@ def _too_long(cols, limit=NAME_LIMIT):
 
 
 def finish(checked: DataFrame, reason: F.Column, ids: dict[str, int], values: dict[str, F.Column],
-           order_col: str = "request_id") -> DataFrame:
+           order_col: str = "request_id", judge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Split on ``reason``, number accepted rows, and shape one row per request.
 
     ``ids`` maps each new id column to the largest existing id; ``values``
     gives the other output columns.  Rejected requests carry NULL ids and values.
+    ``judge`` may give a reason to further rows, after seeing all that passed.
+
+    Where rows are judged or numbered, the checked requests are first written once, so that the lookups behind
+    them are not repeated for every step.
     """
-    r = checked.withColumn("reason", reason)
-    accepted = r.where(F.col("reason").isNull())
-    rejected = r.where(F.col("reason").isNotNull())
-    numbered = assign_keys(accepted, order_col, 0, "_rank") if ids else accepted
-    for col, base in ids.items():
-        numbered = numbered.withColumn(col, F.col("_rank") + F.lit(base))
-    id_types = {c: "bigint" for c in ids}
-    acc = numbered.select(order_col, F.lit("accepted").alias("status"), F.col("reason"),
-                          *[F.col(c) for c in ids], *[v.alias(k) for k, v in values.items()])
-    rej = rejected.select(order_col, F.lit("rejected").alias("status"), F.col("reason"),
-                          *[F.lit(None).cast(id_types[c]).alias(c) for c in ids],
-                          *[F.lit(None).cast(acc.schema[k].dataType).alias(k) for k in values])
-    return acc.unionByName(rej)
+    rows = checked.select(order_col, reason.cast("string").alias("reason"), *[v.alias(k) for k, v in values.items()])
+    if ids or judge:
+        folder = work_dir(checked.sparkSession, "checked")
+        rows = materialize(rows, f"{folder}/requests")
+        if judge:
+            rows = materialize(judge(rows), f"{folder}/judged")
+    passed = F.col("reason").isNull()
+    rows = rows.select(order_col, F.when(passed, "accepted").otherwise("rejected").alias("status"), "reason",
+                       *[F.when(passed, F.col(k)).alias(k) for k in values])
+    if not ids:
+        return rows
+    columns = [order_col, "status", "reason", *ids, *values]
+    accepted = assign_keys(rows.where("status = 'accepted'"), order_col, 0, "_rank")
+    accepted = accepted.select("*", *[(F.col("_rank") + F.lit(base)).cast("bigint").alias(col) for col, base in ids.items()])
+    rejected = rows.where("status = 'rejected'").select("*", *[F.lit(None).cast("bigint").alias(col) for col in ids])
+    return accepted.select(*columns).unionByName(rejected.select(*columns))
 
 
 def _texts(*names: str) -> dict[str, F.Column]:
@@ -68,21 +78,16 @@ def _texts(*names: str) -> dict[str, F.Column]:
     return {n: F.col(n).cast("string") for n in names}
 
 
-def write_load(result: DataFrame, target_dir: str | dict, rejects_dir: str, columns) -> None:
-    """Append accepted rows to the target table(s) and write rejects with their reason.
+def write_load(result: DataFrame, folder: str, batch: str, targets: dict) -> bool:
+    """Add the accepted rows to each target table, and the rejected requests to ``rejects``, all or nothing.
 
-    ``result`` should be a written (materialised) table so that ids do not
-    shift between the writes.  ``target_dir`` may map table paths to their
-    columns, written in order (parents first, so a failure leaves no orphans).
-    A folder named after a declared table gets rows of that table's schema.
+    ``targets`` maps a table name to its columns.  ``result`` should be a written (materialised) table so that ids do
+    not shift between the writes.  False if the batch was written before.
     """
-    acc = result.where(F.col("status") == "accepted")
-    targets = target_dir if isinstance(target_dir, dict) else {target_dir: columns}
-    for path, cols in targets.items():
-        name = path.rstrip("/").rsplit("/", 1)[-1]
-        append(acc.select(*cols), path, name if name in SCHEMAS else None)
-    result.where(F.col("status") == "rejected").select("request_id", "reason") \
-        .write.mode("append").parquet(rejects_dir)
+    accepted = result.where(F.col("status") == "accepted")
+    rows = {name: accepted.select(*columns) for name, columns in targets.items()}
+    rejects = result.where(F.col("status") == "rejected").select("request_id", "reason")
+    return add_together(result.sparkSession, folder, batch, rows | {"rejects": rejects})
 
 
 # ---- line items -------------------------------------------------------------------------------
@@ -158,18 +163,9 @@ def resolve_customer_orders(requests: DataFrame, shopper: DataFrame, order_heade
                     F.when(status == "ok", F.col("orders_id")).alias("order_id"))
 
 
-def load_line_items(t, requests: DataFrame | None = None, id_base: int | None = None) -> DataFrame:
-    """New order lines from requests naming product, cost, shopper and optional order.
-
-    Accepted lines are numbered densely after the largest existing line id, in
-    request order.  With ``id_base`` (continuous loads) a line's id is
-    ``id_base + request_id`` instead, stable across batches and restarts.
-    Columns: request_id, status, reason, line_item_id, order_id, product_id, quantity.
-    """
-    req = requests if requests is not None else t["line_request"]
-    req = req.select("request_id", "product_name", "cost", "first_name", "last_name", "email", "quantity",
-                     "order_id")
-    r = _resolve_products(req, t["product"], parse_amount)  # a line's cost has no upper bound
+def line_item_checks(t, requests: DataFrame) -> tuple[DataFrame, F.Column, dict[str, F.Column]]:
+    """Line-item requests with their lookups, the first check that fails, and the values of a line."""
+    r = _resolve_products(requests, t["product"], parse_amount)  # a line's cost has no upper bound
     r = _resolve_customers(r, t["shopper"])
     r = _resolve_orders(r, t["order_header"])
     q = F.col("quantity")
@@ -181,12 +177,29 @@ def load_line_items(t, requests: DataFrame | None = None, id_base: int | None =
         *_lookup_reason("orders", "orders"),
         (q.isNull(), "null:quantity"),
     )
-    values = {"order_id": F.col("orders_id"), "product_id": F.col("product_id"),
-              "quantity": parse_quantity("quantity")}
+    return r, reason, {"order_id": F.col("orders_id"), "product_id": F.col("product_id"), "quantity": parse_quantity("quantity")}
+
+
+def load_line_items(t, requests: DataFrame | None = None, id_base: int | None = None, rules: tuple[str, ...] = (),
+                    order_units: DataFrame | None = None) -> DataFrame:
+    """New order lines from requests naming product, cost, shopper and optional order.
+
+    Accepted lines are numbered densely after the largest existing line id, in
+    request order.  With ``id_base`` (continuous loads) a line's id is
+    ``id_base + request_id`` instead, stable across batches and restarts.
+    Columns: request_id, status, reason, line_item_id, order_id, product_id, quantity.
+
+    Requests that pass all checks but break one of the business ``rules`` (see `guards.LINE_RULES`) are rejected with
+    reason ``rule:<name>``.  ``order_units``, stored totals of each order and product, saves adding up all stored lines.
+    """
+    req = requests if requests is not None else t["line_request"]
+    r, reason, values = line_item_checks(t, req.select("request_id", "product_name", "cost", "first_name", "last_name", "email",
+                                                       "quantity", "order_id"))
+    judge = (lambda rows: broken_rules(t, rows, rules, order_units)) if rules else None
     if id_base is not None:
         values = {"line_item_id": F.lit(id_base) + F.col("request_id"), **values}
-        return finish(r, reason, {}, values)
-    return finish(r, reason, {"line_item_id": max_id(t["order_line"], "line_item_id")}, values)
+        return finish(r, reason, {}, values, judge=judge)
+    return finish(r, reason, {"line_item_id": max_id(t["order_line"], "line_item_id")}, values, judge=judge)
 
 
 LINE_ITEM_COLUMNS = ("line_item_id", "order_id", "product_id", "quantity")
@@ -236,12 +249,12 @@ def load_products(t, requests: DataFrame) -> DataFrame:
 
 # ---- reviews ----------------------------------------------------------------------------------
 
-def load_reviews(t, requests: DataFrame) -> DataFrame:
+def load_reviews(t, requests: DataFrame, rules: tuple[str, ...] = ()) -> DataFrame:
     """New reviews naming the product, its type, and the rating by short name and description.
 
     Request columns: request_id, review_name, review_descr, product_name, product_type_name,
     rating_short_name, rating_descr.  Columns: request_id, status, reason, review_id, product_id, rating_id,
-    review_name, review_descr.
+    review_name, review_descr.  With rules=("rating_out_of_range",), a rating whose value is not 0 to 5 is rejected.
     """
     r = resolve_key(requests, codes(t, "product_type"), [("product_type_name", "code_name")], "code_id",
                     "product_type", normalise={"code_name"})
@@ -251,8 +264,9 @@ def load_reviews(t, requests: DataFrame) -> DataFrame:
                     "code_id", "rating", normalise={"code_name", "code_descr"})
     reason = first_failure(*_lookup_reason("product_type", "product_type"), *_lookup_reason("product", "product"),
                            *_lookup_reason("rating", "rating"), *_too_long(["review_name", "review_descr"]))
+    judge = (lambda rows: rating_rule(t, rows)) if "rating_out_of_range" in rules else None
     return finish(r, reason, {"review_id": max_id(t["product_review"], "review_id")},
-                  {"product_id": F.col("product_id"), "rating_id": F.col("rating_id"), **_texts("review_name", "review_descr")})
+                  {"product_id": F.col("product_id"), "rating_id": F.col("rating_id"), **_texts("review_name", "review_descr")}, judge=judge)
 
 
 REVIEW_COLUMNS = ("review_id", "review_name", "review_descr", "product_id", "rating_id")

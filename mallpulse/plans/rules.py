@@ -71,6 +71,12 @@ def low_rated_manufacturer_intended(t, manufacturer=None, below=3, threshold=10)
         .where(F.col("low_rated_products") > threshold)
 
 
+def low_rated_products(t, below=3, threshold=10) -> DataFrame:
+    """Products of the manufacturers that `low_rated_manufacturer_intended` returns: product_id."""
+    makers = low_rated_manufacturer_intended(t, None, below, threshold).select("manufacturer_id")
+    return t["maker_product"].join(makers, "manufacturer_id", "left_semi").select("product_id").distinct()
+
+
 def rating_out_of_range(t, lo=0, hi=5) -> DataFrame:
     """Reviews whose rating code value lies outside [lo, hi]: review_id, rating_id, rating."""
     return rated_reviews(t).where(~F.col("rating").between(lo, hi)).select("review_id", "rating_id", "rating")
@@ -152,9 +158,7 @@ def rule_gate_intended(t, cut=None, product_type="Alcohol", min_age=21, below=3,
     _, _, batch_lines = split_batch(t, cut or dt.datetime(2026, 6, 1))
     lines = batch_lines.select("line_item_id", "order_id", "product_id").dropDuplicates(["line_item_id"])
     under = underage_purchases_intended(t, product_type, min_age).select("line_item_id", F.lit(1).alias("r1"))
-    makers = low_rated_manufacturer_intended(t, None, below, threshold).select("manufacturer_id")
-    blocked = t["maker_product"].join(makers, "manufacturer_id", "left_semi").select("product_id").distinct() \
-        .withColumn("r2", F.lit(1))
+    blocked = low_rated_products(t, below, threshold).withColumn("r2", F.lit(1))
     over = order_limit_exceeded_intended(t, limit).select("order_id", "product_id", F.lit(1).alias("r3"))
     out = lines.join(under, "line_item_id", "left").join(blocked, "product_id", "left") \
         .join(over, ["order_id", "product_id"], "left")

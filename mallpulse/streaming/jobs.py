@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mallpulse.operators.keys import max_id
 from mallpulse.sources.schemas import SCHEMAS
+from mallpulse.sources.tables import path_exists
 
 # Keep large streaming state (seen ids, running totals) off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,19 +44,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     the folder, the write is skipped and nothing is added twice.
     """
     target = f"{path}/batch_id={batch_id}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         # Still evaluate the batch so its state-store updates are committed.
         df.write.format("noop").mode("append").save()
     else:
         df.write.mode("append").parquet(target)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _run(query_df: DataFrame, mode: str, handler, checkpoint: str, max_batches: int | None = None) -> None:
     """Run until the available input is processed, or stop after ``max_batches`` batches.
 
@@ -132,7 +127,7 @@ def run_order_limit_alerts(spark, source: str, order_header: DataFrame, product:
         df = df.persist()
         _write_batch(df, f"{out_dir}/totals", bid)
         over = df.where(F.col("total_quantity") > limit)
-        if _exists(spark, f"{out_dir}/alerts"):
+        if path_exists(spark, f"{out_dir}/alerts"):
             earlier = spark.read.parquet(f"{out_dir}/alerts").where(F.col("batch_id") < bid) \
                 .select("order_id", "product_id")
             over = over.join(earlier, ["order_id", "product_id"], "left_anti")
@@ -200,7 +195,7 @@ def run_line_item_loader(spark, source: str, t, out_dir: str, checkpoint: str, f
     from mallpulse.plans.loaders import load_line_items
 
     base_dir = f"{checkpoint}/id_base"
-    if _exists(spark, f"{base_dir}/_SUCCESS"):
+    if path_exists(spark, f"{base_dir}/_SUCCESS"):
         base = spark.read.parquet(base_dir).first()[0]
     else:
         base = max_id(t["order_line"], "line_item_id")

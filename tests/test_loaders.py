@@ -104,10 +104,12 @@ def test_write_load_round_trip(spark, t, scratch_dir):
                                 (2, "Tea", "5", "Ana", "Lee", "ana@x.org", "4", 100)])
     from mallpulse.sources.tables import materialize
     res = materialize(L.load_line_items(t, reqs), f"{scratch_dir}/result")
-    L.write_load(res, f"{scratch_dir}/order_line", f"{scratch_dir}/rejects", L.LINE_ITEM_COLUMNS)
-    written = spark.read.parquet(f"{scratch_dir}/order_line").collect()
-    assert [tuple(r) for r in written] == [(52, 100, 10, 4)]
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/rejects").collect()] == [(2, "not_found:product")]
+    from mallpulse.sources import added_rows
+    for first in (True, False):  # a batch is written once
+        assert L.write_load(res, scratch_dir, "load", {"order_line": L.LINE_ITEM_COLUMNS}) == first
+        assert [tuple(r) for r in added_rows(spark, scratch_dir, "order_line").collect()] == [(52, 100, 10, 4)]
+        rejects = added_rows(spark, scratch_dir, "rejects", "request_id bigint, reason string")
+        assert [tuple(r) for r in rejects.collect()] == [(2, "not_found:product")]
     assert res.where(F.col("status") == "accepted").count() + res.where(F.col("status") == "rejected").count() == 2
 
 
