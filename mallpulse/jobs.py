@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.plans import (approximate, baskets, corrections, daily_sales, integrity, lines, loaders, metrics, models,
-                             order_requests, people, reports, rules, sales)
+from mallpulse.plans import (approximate, baskets, buying, corrections, daily_sales, integrity, lines, loaders, metrics,
+                             models, order_requests, people, reports, rules, sales)
 from mallpulse.plans import sql as sqlplans
 from mallpulse.sources.tables import load_tables, materialize, work_dir
 from mallpulse.streaming import jobs as streams
@@ -139,6 +139,9 @@ approx_order_size_quantiles = _simple(approximate, "approx_order_size_quantiles"
 approx_top_products = _simple(approximate, "approx_top_products")
 co_purchased_products = _simple(baskets, "co_purchased_products")
 shopper_identity_clusters = _simple(baskets, "shopper_identity_clusters")
+heavy_buying_weeks = _simple(buying, "heavy_buying_weeks")
+mall_customer_overlap = _simple(buying, "mall_customer_overlap")
+split_revenue_by_mall = _simple(buying, "split_revenue_by_mall")
 product_recommendations = _simple(models, "product_recommendations")
 review_rating_model = _simple(models, "review_rating_model")
 
@@ -353,6 +356,14 @@ def stream_daily_units(spark, data_dir):
     return streams.read_daily_units(spark, f"{base}/out")
 
 
+def stream_daily_units_closed(spark, data_dir):
+    """Daily totals of the order stream, each day once when its allowed lateness has passed."""
+    base = work_dir(spark, "stream-closed-days")
+    streams.run_closed_days(spark, streams.glob_of(f"{data_dir.rstrip('/')}/order_header.parquet"), _t(spark, data_dir)["order_line"],
+                            f"{base}/out", f"{base}/checkpoint")
+    return streams.read_closed_days(spark, f"{base}/out")
+
+
 def stream_load_line_items(spark, data_dir):
     t = _t(spark, data_dir)
     base = work_dir(spark, "stream-loads")

@@ -11,7 +11,7 @@ from mallpulse.functions.clock import as_timestamp
 from mallpulse.functions.text import parse_amount
 from mallpulse.operators.relations import distinct_lines_by_order
 from mallpulse.plans.sales import _DISTINCT_LINES, _PRICE_SQL
-from mallpulse.sources.tables import append, materialize
+from mallpulse.sources.tables import materialize, path_exists, write_whole
 
 DEFAULT_CUT = dt.datetime(2026, 6, 1)
 
@@ -44,17 +44,19 @@ def store_daily_sales(t, path: str, cut=DEFAULT_CUT) -> DataFrame:
 def refresh_daily_sales(t, path: str, cut=DEFAULT_CUT) -> DataFrame:
     """Recompute the days that orders entered since ``cut`` are dated on; all other days keep their stored row.
 
-    New rows go beside the stored ones and take their place when read. A refresh that stopped midway, or that is
-    run again, adds equal rows, of which one counts. Columns: those of daily_sales, refreshed.
+    Refreshes are numbered, and of a day's rows the one of the latest refresh counts. A refresh that stops midway is not
+    read, and one that is run again gives the same rows. Columns: those of daily_sales, refreshed.
     """
     orders, spark = t["order_header"], t["order_header"].sparkSession
     days = orders.where(_entered_since(cut)).select("order_date").distinct()
-    again = daily_sales(t, orders.join(days, "order_date", "left_semi"))
-    append(again, f"{path}/refreshed")
-    new = spark.read.schema(again.schema).parquet(f"{path}/refreshed").dropDuplicates(["order_date"])
-    stored = spark.read.schema(again.schema).parquet(f"{path}/stored")
-    return stored.join(new, "order_date", "left_anti").withColumn("refreshed", F.lit(False)) \
-        .unionByName(new.withColumn("refreshed", F.lit(True)))
+    again, log, number = daily_sales(t, orders.join(days, "order_date", "left_semi")), f"{path}/refreshed", 1
+    if path_exists(spark, log):
+        number += spark.read.parquet(log).agg(F.max("refresh")).first()[0] or 0
+    write_whole(again, f"{log}/refresh={number}")
+    rows = spark.read.schema(again.schema).parquet(f"{path}/stored").withColumn("refresh", F.lit(0)) \
+        .unionByName(spark.read.parquet(log).select(*again.columns, "refresh"))
+    latest = rows.groupBy("order_date").agg(F.max(F.struct("refresh", *[c for c in again.columns if c != "order_date"])).alias("row"))
+    return latest.select("order_date", "row.*").withColumn("refreshed", F.col("refresh") == number).drop("refresh")
 
 
 REFRESH_DAILY_SALES_SQL = f"""

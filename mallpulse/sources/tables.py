@@ -52,6 +52,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write a new folder ``path`` that is there with all of its rows or not at all.
+
+    The rows go to a folder beside it that readers pass over, which then gets its name; an attempt that stops midway
+    is never read. Shared storage must rename folders in one step, as HDFS does.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"could not rename {attempt} to {path}")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder ``path`` and read it back, cutting its lineage.
 

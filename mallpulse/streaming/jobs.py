@@ -10,13 +10,16 @@ version of each key.
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mallpulse.operators.keys import max_id
 from mallpulse.sources.schemas import SCHEMAS
-from mallpulse.sources.tables import path_exists
+from mallpulse.sources.tables import path_exists, write_whole
 
 # Keep large streaming state (seen ids, running totals) off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,15 +43,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's output to its own folder, once.
 
     A batch replayed after a restart reads the same offsets from the same
-    state, so it produces the same rows; if an earlier attempt already wrote
+    state, so it produces the same rows; if an earlier attempt finished
     the folder, the write is skipped and nothing is added twice.
     """
     target = f"{path}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if path_exists(df.sparkSession, target):
         # Still evaluate the batch so its state-store updates are committed.
         df.write.format("noop").mode("append").save()
     else:
-        df.write.mode("append").parquet(target)
+        write_whole(df, target)
 
 
 def _run(query_df: DataFrame, mode: str, handler, checkpoint: str, max_batches: int | None = None) -> None:
@@ -182,6 +185,64 @@ def read_daily_units(spark, out_dir: str) -> DataFrame:
     return latest.select(F.to_date("day_ts").alias("order_date"), "n_orders", "n_lines", "units")
 
 
+# ---- days emitted once, when they close --------------------------------------------------------
+
+CLOSED_DAYS = "order_date date, n_orders bigint, n_lines bigint, units bigint"
+SHARES = 8  # groups into which the orders of one day are dealt
+_CLOCK_LAG = 1000  # milliseconds that the watermark stays behind, so that rows entered at the same time are no latecomers
+
+
+def closed_days_stream(orders: DataFrame, line_stats: DataFrame, lateness_days: int = 3) -> DataFrame:
+    """Totals of each day, in SHARES parts that come out together when the day's allowed lateness has passed.
+
+    The clock is the latest ``entered_at`` of any order, counted or not. So no order may be filtered out before the
+    state: those without a date, or entered too late, go to a group of their own that keeps nothing.
+    """
+    clock = orders.withColumn("entered", F.col("entered_at").cast("timestamp")).withWatermark("entered", f"{_CLOCK_LAG} milliseconds")
+    deadline = F.date_add("order_date", lateness_days).cast("timestamp")
+    rows = clock.join(line_stats, "order_id", "left").select(
+        F.when(F.col("entered") < deadline, F.unix_millis(deadline)).alias("deadline"), "order_date",
+        F.pmod(F.xxhash64("order_id"), F.lit(SHARES)).alias("share"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "units", "entered")
+
+    def add_up(key, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            day, n_orders, n_lines, units = state.get
+            state.remove()
+            yield pd.DataFrame({"order_date": [day], "n_orders": [n_orders], "n_lines": [n_lines], "units": pd.array([units], "Int64")})
+        elif pd.notna(key[0]):
+            day, n_orders, n_lines, units = state.get if state.exists else (None, 0, 0, None)
+            for part in parts:
+                day, n_orders, n_lines = part["order_date"].iloc[0], n_orders + len(part), n_lines + int(part["n_lines"].sum())
+                if part["units"].notna().any():
+                    units = (units or 0) + int(part["units"].sum())
+            state.update((day, n_orders, n_lines, units))
+            # Fires once the watermark is later, which is when the clock has reached the deadline.
+            state.setTimeoutTimestamp(int(key[0]) - _CLOCK_LAG - 1)
+
+    return rows.groupBy("deadline", "share").applyInPandasWithState(add_up, CLOSED_DAYS, CLOSED_DAYS, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def run_closed_days(spark, source: str, order_line: DataFrame, out_dir: str, checkpoint: str, lateness_days: int = 3,
+                    files_per_batch=None, max_batches=None):
+    """Add each day to ``out_dir/days`` once, as soon as an order is entered at or after the end of its lateness.
+
+    Orders must arrive in ``entered_at`` order. An order counts for its day if it was entered before the end of the
+    day's lateness. The line totals of orders are written once, beside the output.
+    """
+    _use_rocksdb(spark)
+    stats = f"{out_dir}/line_stats"
+    if not path_exists(spark, stats):
+        write_whole(order_line_stats(order_line), stats)
+    q = closed_days_stream(read_stream(spark, source, "order_header", files_per_batch), spark.read.parquet(stats), lateness_days)
+    whole = ("order_date", F.sum("n_orders").alias("n_orders"), F.sum("n_lines").alias("n_lines"), F.sum("units").alias("units"))
+    _run(q, "append", lambda df, bid: _write_batch(df.groupBy(whole[0]).agg(*whole[1:]), f"{out_dir}/days", bid), checkpoint, max_batches=max_batches)
+
+
+def read_closed_days(spark, out_dir: str) -> DataFrame:
+    """All days that have closed so far: order_date, n_orders, n_lines, units."""
+    return spark.read.schema(CLOSED_DAYS).parquet(f"{out_dir}/days").select("order_date", "n_orders", "n_lines", "units")
+
+
 # ---- continuous line-item loads ----------------------------------------------------------------
 
 def run_line_item_loader(spark, source: str, t, out_dir: str, checkpoint: str, files_per_batch=None,

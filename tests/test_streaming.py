@@ -1,9 +1,12 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from mallpulse.plans import loaders as L
 from mallpulse.plans import rules as RU
 from mallpulse.streaming import jobs as J
+from tests.oracle import assert_same
 
 
 def rows(df):
@@ -80,3 +83,42 @@ def test_line_loads_exactly_once(spark, tables, split_inputs, scratch_dir):
     assert ids.distinct().count() == ids.count() and ids.where(F.col("line_item_id") <= top).count() == 0
     appended = spark.read.parquet(f"{scratch_dir}/out/order_line")
     assert appended.count() == ids.count()
+
+
+CLOSED_DAYS_SQL = """
+WITH l AS (SELECT order_id, count(*) AS n, sum(quantity) AS units FROM (SELECT DISTINCT * FROM order_line) GROUP BY order_id)
+SELECT order_date, count(*) AS n_orders, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_lines, CAST(sum(units) AS BIGINT) AS units
+FROM order_header LEFT JOIN l USING (order_id)
+WHERE entered_at < order_date + INTERVAL 3 DAY AND order_date + INTERVAL 3 DAY <= (SELECT max(entered_at) FROM order_header)
+GROUP BY order_date"""
+
+
+def test_each_day_comes_out_once_when_it_closes(spark, tables, duck, split_inputs, scratch_dir):
+    args = (spark, f"{split_inputs}/order_header", tables["order_line"], f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    J.run_closed_days(*args, files_per_batch=1, max_batches=2)
+    early = rows(J.read_closed_days(spark, f"{scratch_dir}/out"))
+    for _ in range(2):  # the rest, and once more without new orders
+        J.run_closed_days(*args, files_per_batch=1)
+    got = J.read_closed_days(spark, f"{scratch_dir}/out")
+    assert_same(got, duck, CLOSED_DAYS_SQL)
+    assert 0 < len(early) < got.count() and set(early) <= set(rows(got))
+
+
+def test_orders_that_do_not_count_still_move_the_clock(spark, tables, scratch_dir):
+    """Made-up orders: the last one has no date, and it is entered exactly when the first day closes."""
+    heads = [(1, 1, 1, dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 9)), (2, 1, 1, dt.date(2026, 6, 1), dt.datetime(2026, 6, 3, 23, 59, 59, 999999)),
+             (3, 1, 1, dt.date(2026, 6, 2), dt.datetime(2026, 6, 3, 23, 59, 59, 999999)), (4, 1, 1, None, dt.datetime(2026, 6, 4))]
+    spark.createDataFrame(heads, tables["order_header"].schema).coalesce(1).write.parquet(f"{scratch_dir}/heads")
+    lines = spark.createDataFrame([(1, 1, 1, None), (2, 2, 1, None)], tables["order_line"].schema)
+    J.run_closed_days(spark, f"{scratch_dir}/heads", lines, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert rows(J.read_closed_days(spark, f"{scratch_dir}/out")) == [(dt.date(2026, 6, 1), 2, 2, None)]
+
+
+def test_a_half_written_batch_adds_nothing(spark, scratch_dir):
+    good = spark.range(3)
+    broken = good.select(F.when(F.col("id") == 2, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        J._write_batch(broken, f"{scratch_dir}/log", 0)
+    for _ in range(2):  # the replay after the restart, and another one
+        J._write_batch(good, f"{scratch_dir}/log", 0)
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch_dir}/log").collect()) == [0, 1, 2]
