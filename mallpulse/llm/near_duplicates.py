@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.llm.packing import packed, unpacked
+from mallpulse.llm.packing import packed_members, unpacked
 from mallpulse.llm.words import row_slices, shingles, words
 from mallpulse.operators.components import connected_components
 from mallpulse.sources.tables import materialize, work_dir
@@ -195,7 +195,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, folder:
         .groupBy("pivot", "i", "j").applyInArrow(_families(percent), "family long, doc_id long")
     families = materialize(families.distinct(), f"{folder}/families")
     # A packed text takes a third of the space of its shingle set, so texts travel and sets are made on arrival.
-    links = docs.select("doc_id", packed().alias("text")).join(families, "doc_id") \
+    links = packed_members(docs, families).join(families, "doc_id") \
         .groupBy("family").applyInArrow(_link_family(width, percent), "a long, b long")
     groups = materialize(connected_components(links, f"{folder}/components"), f"{folder}/groups")
     # A document's rows may belong to several classes if its doc_id repeats; ties between them are links too.
