@@ -19,6 +19,7 @@ from mallpulse.llm.words import row_slices, shingles, words
 BITS, BLOCKS = 64, 8
 RADIUS = 23  # windows at similarity 0.8 differ in 10 bits on average, with a deviation of 3
 ITEM_BYTES = 1 << 25  # text of the items that one pass over the documents looks for
+MOST_APART = 64  # windows further apart are compared by themselves, so what lies between takes no memory
 MATCH = "array<struct<item_id: bigint, similarity: double, distance: int, first_word: int, n_words: int>>"
 _MATCH_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("distance", pa.int32()),
                                   ("first_word", pa.int32()), ("n_words", pa.int32())]))
@@ -81,8 +82,9 @@ class BenchmarkIndex:
             inside = hits[long:] - hits[:-long]
             # A similar window has at least this many shingles that occur in some item.
             starts = np.flatnonzero(inside >= max(1, math.ceil(self.percent / 100 * size)))
-            for low in range(0, len(starts), 1024):
-                self._compare(hashes, starts[low: low + 1024], long, np.flatnonzero(self.sizes == size), best)
+            for run in np.split(starts, np.flatnonzero(np.diff(starts) > MOST_APART) + 1):
+                for low in range(0, len(run), 1024):
+                    self._compare(hashes, run[low: low + 1024], long, np.flatnonzero(self.sizes == size), best)
         for match in best.values():
             match["n_words"] = min(n_words, match["n_words"] + min(self.width, n_words) - 1)
         return [best[k] for k in sorted(best)]

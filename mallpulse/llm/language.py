@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.llm.pieces import Lattice, Vocabulary, default_model
+from mallpulse.llm.sampling import sample_ids
 from mallpulse.llm.words import BLOCK, gather, parts, row_slices, words
 
 UNKNOWN = "und"
@@ -74,7 +75,8 @@ class LanguageModel:
         number, lattices, rows = _lattices(self.vocabulary, texts)
         if not lattices or not self.languages:
             return np.zeros((len(texts), len(self.languages)))
-        logs = np.log(np.concatenate([x.totals(self.weights)[x.last] for x in lattices]))
+        # An unusual long word may be less probable than a double can tell; it then counts as the least one.
+        logs = np.log(np.maximum(np.concatenate([x.totals(self.weights)[x.last] for x in lattices]), np.finfo(float).tiny))
         total = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs[number], 0)])
         return total[rows[1:]] - total[rows[:-1]]
 
@@ -112,10 +114,10 @@ def learn_languages(docs: DataFrame, model: str | None = None, per_language: int
     do not grow with the table. Rows without text, lang or doc_id are left out.
     """
     vocabulary = Vocabulary.load(model or default_model())
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("text is not null and lang is not null").select("doc_id", "lang") \
-        .withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= per_language).select("doc_id").distinct()
-    sample = docs.where("text is not null and lang is not null").join(chosen, "doc_id", "left_semi").select("lang", "text").persist()
+    known = docs.select("doc_id", "lang", "text").where("text is not null and lang is not null and doc_id is not null")
+    chosen = sample_ids(known.select("doc_id", "lang"), "lang", per_language).distinct()
+    # The ids of the sample are bounded, so they go to the texts; a repeated doc_id counts once.
+    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("lang", "text").persist()
     languages = sorted(r[0] for r in sample.select("lang").distinct().collect())
     weights = np.repeat(np.exp(vocabulary.scores)[:, None], len(languages), 1)
     for _ in range(ROUNDS if languages else 0):

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mallpulse.llm.sampling import sample_ids
 from mallpulse.llm.words import row_slices, text_bytes, words
 
 BUCKETS = 1 << 12  # of hashed byte trigrams
@@ -158,10 +159,11 @@ def learn_quality(docs: DataFrame, sample: int = SAMPLE) -> QualityModel:
     patterns, counts = np.array([r[0] for r in found], np.int64), np.array([r[1] for r in found], float)
     good = estimate_posteriors(patterns, counts) if len(found) else counts
     posterior = docs.sparkSession.createDataFrame([(int(p), float(g)) for p, g in zip(patterns, good)], "votes int, good double")
-    order = Window.partitionBy(F.col("good") > 0.5).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = voted.join(F.broadcast(posterior), "votes").withColumn("place", F.row_number().over(order)) \
-        .where(F.col("place") <= sample // 2).groupBy("doc_id").agg(F.first("good").alias("good"))
-    rows = docs.join(chosen, "doc_id").select("good", F.arrow_udf(_shares, "array<float>").asNondeterministic()("text").alias("x")).toArrow()
+    ranked = voted.join(F.broadcast(posterior), "votes").withColumn("accepted", F.col("good") > 0.5)
+    chosen = sample_ids(ranked, "accepted", sample // 2).groupBy("doc_id").agg(F.first("good").alias("good"))
+    # The ids of the sample are bounded, so they go to the texts; a repeated doc_id counts once.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.first("good").alias("good"), F.min("text").alias("text")) \
+        .select("good", F.arrow_udf(_shares, "array<float>").asNondeterministic()("text").alias("x")).toArrow()
     voted.unpersist()
     parts = [np.asarray(chunk.flatten(), np.float32).reshape(-1, BUCKETS) for chunk in rows["x"].chunks]
     return _fit(np.concatenate([np.zeros((0, BUCKETS), np.float32), *parts]), rows["good"].to_numpy().astype(np.float32))
