@@ -22,14 +22,14 @@ MIN_LANGUAGE = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality scorer, learned from the documents themselves, accepts."""
-    scored = docs.withColumn("_score", quality_score(learn_quality(docs)))
-    return scored.where(F.col("_score") >= MIN_QUALITY).select(docs.columns)
+    scored = docs.select(F.struct("*").alias("doc"), quality_score(learn_quality(docs)).alias("score"))
+    return scored.where(F.col("score") >= MIN_QUALITY).select("doc.*")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told with some certainty."""
-    found = docs.withColumn("_found", identify_language(learn_languages(docs)))
-    return found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE)).select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), identify_language(learn_languages(docs)).alias("found"))
+    return found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE)).select("doc.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     indexes = benchmark_indexes(spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet"))
-    return docs.withColumn("_found", F.size(benchmark_passages(indexes))).where("_found = 0").select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), F.size(benchmark_passages(indexes)).alias("found"))
+    return found.where("found = 0").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
