@@ -298,6 +298,11 @@ def dedupe_order_lines(spark, data_dir):
     return lines.write_deduplicated_lines(t["order_line"], f"{work_dir(spark, 'dedupe')}/order_line")
 
 
+def store_lines_by_order(spark, data_dir):
+    """Lines and units of every order, from orders and lines stored by order."""
+    return lines.order_totals(lines.store_lines_by_order(_t(spark, data_dir), work_dir(spark, "by-order")))
+
+
 def merge_order_lines(spark, data_dir):
     t = _t(spark, data_dir)
     base = work_dir(spark, "merge")
