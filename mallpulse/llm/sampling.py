@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARES = 64
+HASHES = 1 << 40
 
 
 def sample_ids(rows: DataFrame, group: str, n: int) -> DataFrame:
-    """Up to ``n`` rows of each group, those whose doc_id has the smallest hash: the columns of ``rows``.
+    """About ``n`` rows of each group, and never more, those whose doc_id has the smallest hash: the columns of ``rows``.
 
-    Each group is first cut down within SHARES parts, so a group with most of all rows is not one task.
+    Groups are few, such as languages. Each is first cut down to the share of all hashes that holds about 2 * n of its
+    rows, so that a group with most of the table is no more to sort than any other.
     """
-    order = (F.xxhash64("doc_id"), F.col("doc_id"))
-    share = F.pmod(F.xxhash64("doc_id", F.lit(SHARES)), F.lit(SHARES))
-    for part in ([group, share], [group]):
-        rows = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*part).orderBy(*order))).where(F.col("_place") <= n).drop("_place")
-    return rows
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(HASHES))
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+    near = rows.join(F.broadcast(sizes), group).where(place.cast("double") * F.col("_size") < F.lit(2.0 * n * HASHES)).drop("_size")
+    order = Window.partitionBy(group).orderBy(place, "doc_id")
+    return near.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= n).drop("_place")
