@@ -37,12 +37,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for this run on storage that all executors share.
 
     It lies in the folder that ``spark.checkpoint.dir`` names or, where that is unset, in /tmp/mallpulse on the
-    session's default file system, which on a cluster is the shared one.
+    session's default file system. On a cluster that must be a shared one; a local one would spread the data over the
+    machines' own disks, so it is refused.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         hadoop = spark._jvm.org.apache.hadoop.fs
         base = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration()).makeQualified(hadoop.Path("/tmp")).toString()
+        if base.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{base.rstrip('/')}/mallpulse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
