@@ -48,7 +48,7 @@ def _similarity(a: np.ndarray, b: np.ndarray) -> float:
 class BenchmarkIndex:
     """Items as shingle lists, and for each fingerprint block and byte the items within the block's radius."""
 
-    ids: list[int]
+    ids: list[list[int]]  # of all items with the same text
     items: list[np.ndarray]
     width: int
     percent: int
@@ -87,7 +87,7 @@ class BenchmarkIndex:
                     self._compare(hashes, run[low: low + 1024], long, np.flatnonzero(self.sizes == size), best)
         for match in best.values():
             match["n_words"] = min(n_words, match["n_words"] + min(self.width, n_words) - 1)
-        return [best[k] for k in sorted(best)]
+        return [{"item_id": item_id, **best[k]} for k in sorted(best) for item_id in self.ids[k]]
 
     def _compare(self, hashes, starts, long, items, best):
         prints = _windows(hashes, starts, long)
@@ -102,25 +102,25 @@ class BenchmarkIndex:
             number, start = int(items[item[k]]), int(starts[window[k]])
             similarity = _similarity(hashes[start: start + long], self.items[number])
             if similarity * 100 >= self.percent - 1e-9 and similarity > best.get(number, {"similarity": 0})["similarity"]:
-                best[number] = {"item_id": self.ids[number], "similarity": float(similarity), "distance": int(distance[k]),
-                                "first_word": start, "n_words": long}
+                best[number] = {"similarity": float(similarity), "distance": int(distance[k]), "first_word": start, "n_words": long}
 
 
 def benchmark_indexes(benchmark: DataFrame, width: int = 5, percent: int = 80) -> list[BenchmarkIndex]:
     """Indexes of all items (columns item_id, text), each over about ITEM_BYTES of text.
 
-    Equal texts keep their smallest item_id; items without words or without an id cannot be found and are left out.
+    Equal texts are looked for once and found under each of their ids; items without words or without an id cannot be found and are left out.
     """
-    items = benchmark.where("item_id is not null and text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
+    ids = F.sort_array(F.collect_set(F.col("item_id").cast("long")))
+    items = benchmark.where("item_id is not null and text is not null").groupBy("text").agg(ids.alias("item_ids"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, out = -(-size // ITEM_BYTES), []
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item_id").collect()
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item_ids").collect()
         found = words(pa.array([r.text for r in rows], pa.string()))
         lists = [shingles(found.hashes[found.rows[i]: found.rows[i + 1]], width) for i in range(len(rows))]
         use = [i for i, s in enumerate(lists) if len(s)]
         if use:
-            out.append(BenchmarkIndex([rows[i].item_id for i in use], [lists[i] for i in use], width, percent))
+            out.append(BenchmarkIndex([rows[i].item_ids for i in use], [lists[i] for i in use], width, percent))
     return out
 
 

@@ -33,7 +33,7 @@ def test_a_long_unusual_word_has_a_finite_language_score():
 def test_distant_passages_take_little_memory():
     rng = random.Random(3)
     item = prose(rng, 40)
-    index = decontamination.BenchmarkIndex([7], [decontamination.shingles(decontamination.words(pa.array([item])).hashes, 5)], 5, 80)
+    index = decontamination.BenchmarkIndex([[7]], [decontamination.shingles(decontamination.words(pa.array([item])).hashes, 5)], 5, 80)
     text = f"{item} {'filler words and more ' * 50_000}{item}"
     tracemalloc.start()
     found = index.find(pa.array([text])).to_pylist()[0]
@@ -41,3 +41,12 @@ def test_distant_passages_take_little_memory():
     tracemalloc.stop()
     assert [(m["item_id"], m["similarity"], m["first_word"]) for m in found] == [(7, 1.0, 0)]
     assert peak < 60e6
+
+
+def test_equal_items_are_found_under_each_id(spark):
+    rng = random.Random(4)
+    one, other = prose(rng, 30), prose(rng, 30)
+    items = spark.createDataFrame([(5, one), (2, one), (2, one), (9, other), (None, one), (4, None)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, f"{prose(rng, 50)} {one}"), (2, one + " " + other), (3, None)], "doc_id long, text string")
+    found = docs.select("doc_id", decontamination.benchmark_passages(decontamination.benchmark_indexes(items)).alias("m")).collect()
+    assert {r.doc_id: sorted(m.item_id for m in r.m) for r in found} == {1: [2, 5], 2: [2, 5, 9], 3: []}
