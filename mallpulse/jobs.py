@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.plans import (approximate, baskets, buying, corrections, daily_sales, integrity, lines, loaders, metrics,
-                             models, order_requests, people, reports, rules, sales)
+                             models, order_requests, people, publish, reports, rules, sales)
 from mallpulse.plans import sql as sqlplans
+from mallpulse.sources.schemas import ACTIVITY_TABLES, TABLES
 from mallpulse.sources.tables import load_tables, materialize, work_dir
 from mallpulse.streaming import jobs as streams
 
@@ -336,6 +337,11 @@ def ingest_retail_tables(spark, data_dir):
     return out
 
 
+def publish_consistent_tables(spark, data_dir):
+    """Rows left out of a copy of the tables in which every foreign key holds."""
+    return publish.publish_consistent_tables(load_tables(spark, data_dir, TABLES + ACTIVITY_TABLES), work_dir(spark, "consistent"))
+
+
 # ---- streams ----------------------------------------------------------------------------------
 
 def stream_customer_order_counts(spark, data_dir):

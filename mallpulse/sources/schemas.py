@@ -35,6 +35,12 @@ _DDL = {
     "order_id bigint",
 }
 
+# Tables that hang on the others: what customers wrote with a review, and till purchases that belong to no order.
+_ACTIVITY_DDL = {
+    "review_comment": "comment_id bigint, review_id bigint, comment_body string, review_date date",
+    "card_purchase": "purchase_id bigint, customer_id bigint, product_id bigint, quantity int, bought_on date",
+}
+
 _TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
           "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType()}
 
@@ -44,9 +50,10 @@ def _struct(ddl: str) -> T.StructType:
     return T.StructType([T.StructField(name, _TYPES[typ], True) for name, typ in fields])
 
 
-SCHEMAS: dict[str, T.StructType] = {name: _struct(ddl) for name, ddl in _DDL.items()}
+SCHEMAS: dict[str, T.StructType] = {name: _struct(ddl) for name, ddl in (_DDL | _ACTIVITY_DDL).items()}
 
 TABLES: tuple[str, ...] = tuple(_DDL)
+ACTIVITY_TABLES: tuple[str, ...] = tuple(_ACTIVITY_DDL)
 
 # The key of every table is its first column.
 KEY_COLUMN: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
@@ -75,6 +82,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "order_header": _all_but("order_header"),
     "order_line": _all_but("order_line"),
     "line_request": (),
+    "review_comment": _all_but("review_comment"),
+    "card_purchase": _all_but("card_purchase", "quantity"),
 }
 
 # (table, column, code_set): the column is required only on rows of that code set.
@@ -115,4 +124,7 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str | None], ...] = (
     ("order_header", "order_type_id", "ref_code", "order_type"),
     ("order_header", "customer_id", "shopper", None),
     ("order_line", "order_id", "order_header", None),
+    ("review_comment", "review_id", "product_review", None),
+    ("card_purchase", "customer_id", "shopper", None),
+    ("card_purchase", "product_id", "product", None),
 )

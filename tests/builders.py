@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from mallpulse.sources.schemas import SCHEMAS, TABLES
+from mallpulse.sources.schemas import ACTIVITY_TABLES, SCHEMAS, TABLES
 
 
 def make_tables(spark, **rows):
     """A table mapping with the given rows; other tables are empty."""
-    return {n: spark.createDataFrame(rows.get(n, []), SCHEMAS[n]) for n in TABLES}
+    return {n: spark.createDataFrame(rows.get(n, []), SCHEMAS[n]) for n in TABLES + ACTIVITY_TABLES}
 
 
 TS = dt.datetime(2026, 5, 1, 12, 0)

@@ -9,12 +9,12 @@ import os
 
 import duckdb
 
-from mallpulse.sources.schemas import TABLES
+from mallpulse.sources.schemas import ACTIVITY_TABLES, TABLES
 
 
 def duck_connection(data_dir: str):
     con = duckdb.connect()
-    for name in TABLES:
+    for name in TABLES + ACTIVITY_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
