@@ -143,8 +143,17 @@ shopper_identity_clusters = _simple(baskets, "shopper_identity_clusters")
 heavy_buying_weeks = _simple(buying, "heavy_buying_weeks")
 mall_customer_overlap = _simple(buying, "mall_customer_overlap")
 split_revenue_by_mall = _simple(buying, "split_revenue_by_mall")
-product_recommendations = _simple(models, "product_recommendations")
-review_rating_model = _simple(models, "review_rating_model")
+
+
+def product_recommendations(spark, data_dir):
+    """Ten products for every customer, learned from card purchases and orders."""
+    bought = models.purchase_strength(load_tables(spark, data_dir, TABLES + ACTIVITY_TABLES))
+    return models.recommend_products(materialize(bought, work_dir(spark, "bought")))
+
+
+def review_rating_model(spark, data_dir):
+    """Predicted rating of every review."""
+    return models.review_rating_model(load_tables(spark, data_dir, TABLES + ACTIVITY_TABLES))
 
 
 def find_products_by_name(spark, data_dir, name=None):

@@ -9,6 +9,8 @@ from mallpulse.plans import integrity as I
 from mallpulse.plans import loaders as L
 from mallpulse.plans import models as MD
 from mallpulse.plans import sales as S
+from mallpulse.sources.schemas import ACTIVITY_TABLES, TABLES
+from mallpulse.sources.tables import load_tables, materialize
 from tests.oracle import assert_same
 
 SQL_CASES = [
@@ -132,17 +134,26 @@ def test_identity_clusters_match_union_find(spark, tables):
     assert any(size > 1 for _, size in want.values())
 
 
-def test_recommendations_skip_bought_products(tables):
-    recs = MD.product_recommendations(tables, k=5, max_iter=5)
-    bought = MD.purchase_strength(tables).select("customer_id", "product_id")
-    assert recs.join(bought, ["customer_id", "product_id"]).count() == 0
-    per = recs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("product_id").alias("d"))
-    assert per.where("n > 5 OR n != d").count() == 0
-    assert per.count() > 0.9 * bought.select("customer_id").distinct().count()
-
-
-def test_rating_model_beats_chance_on_held_out_reviews(tables):
-    scored = MD.review_rating_model(tables).where("held_out AND rating IS NOT NULL")
+def test_recommendations_find_held_out_purchases(spark, sf_dir, scratch_dir):
+    t = load_tables(spark, sf_dir, TABLES + ACTIVITY_TABLES)
+    pair = ["customer_id", "product_id"]
+    hidden = F.pmod(F.xxhash64(*pair), F.lit(5)) == 0
+    wanted = t["card_purchase"].where(hidden & (F.col("quantity") > 0)).select(*pair).distinct().cache()
+    t["card_purchase"] = t["card_purchase"].where(~hidden)
+    bought = materialize(MD.purchase_strength(t), f"{scratch_dir}/bought")
+    recs = MD.recommend_products(bought, k=10).cache()
+    assert recs.join(bought, pair).count() == 0
+    per = recs.groupBy("customer_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d"), F.max("rank").alias("last"))
+    assert per.where("n > 10 OR n != d OR n != last").count() == 0
+    assert per.count() == bought.select("customer_id").distinct().count()
+    popular = bought.groupBy("product_id").count().orderBy(F.desc("count")).limit(10)
+    assert recs.join(wanted, pair).count() > 2 * wanted.join(popular, "product_id").count()
+
+
+def test_rating_model_beats_the_commonest_rating_on_held_out_reviews(spark, sf_dir):
+    t = load_tables(spark, sf_dir, TABLES + ACTIVITY_TABLES)
+    scored = MD.review_rating_model(t).where("held_out AND rating IS NOT NULL").cache()
     n = scored.count()
-    hits = scored.where("rating = predicted_rating").count()
-    assert n > 100 and hits / n > 1.0 / 6 + 0.05
+    commonest = scored.groupBy("rating").count().agg(F.max("count")).first()[0]
+    assert n > 100
+    assert scored.where("rating = predicted_rating").count() > commonest + 0.1 * n
