@@ -23,7 +23,8 @@ from mallpulse.llm.words import BLOCK, gather, parts, row_slices, words
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 1500  # bound of the sample that the piece probabilities are learned from
 ROUNDS = 3
-PART_BYTES = 40  # a longer word is scored part by part, which keeps its probability in the range of a double
+LONG_BYTES = 32  # longer words get lattices of their own, as their probabilities may be out of a double's range
+PART_BYTES = 1 << 14  # bounds the lattice of one word: what is longer without a space is scored part by part
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -37,16 +38,25 @@ def _lattices(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[tuple]:
     else:
         keys = found.hashes[word] * np.uint64(31) + np.arange(len(start)).astype(np.uint64) - np.searchsorted(word, word).astype(np.uint64)
     _, first, number = np.unique(keys, return_index=True, return_inverse=True)
+    long = end[first] - start[first] > LONG_BYTES
+    order = np.argsort(long, kind="stable")  # long words share lattices of their own
+    first, number, n_short = first[order], np.argsort(order)[number], len(long) - int(long.sum())
     data, offsets = gather(_LOWER[found.data], start[first], end[first])
     data, offsets = np.insert(data, offsets[:-1], 32), offsets + np.arange(len(offsets))
     made, at = [], 0
     while at < len(first):
         stop = int(np.searchsorted(offsets, offsets[at] + BLOCK // 8, "right")) - 1
+        stop = min(stop, n_short) if at < n_short else stop
         made.append(Lattice(vocabulary, data[offsets[at]: offsets[stop]], offsets[at: stop + 1] - offsets[at]))
         at = stop
     return number, made, np.searchsorted(word, found.rows)
 
 
+def _in_range(words: Lattice, logs: np.ndarray) -> bool:
+    """Whether the least probable word possible in these lattices is still a normal double."""
+    return int((words.last - words.first).max()) * logs.min() > np.log(np.finfo(float).tiny)
+
+
 @dataclass
 class LanguageModel:
     vocabulary: Vocabulary
@@ -75,8 +85,9 @@ class LanguageModel:
         number, lattices, rows = _lattices(self.vocabulary, texts)
         if not lattices or not self.languages:
             return np.zeros((len(texts), len(self.languages)))
-        # An unusual long word may be less probable than a double can tell; it then counts as the least one.
-        logs = np.log(np.maximum(np.concatenate([x.totals(self.weights)[x.last] for x in lattices]), np.finfo(float).tiny))
+        weights = np.log(self.weights)
+        logs = np.concatenate([np.log(x.totals(self.weights)[x.last]) if _in_range(x, weights) else x.log_totals(weights)[x.last]
+                               for x in lattices])
         total = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs[number], 0)])
         return total[rows[1:]] - total[rows[:-1]]
 
@@ -87,7 +98,7 @@ def _with_letters(texts: pa.Array) -> np.ndarray:
 
 
 def _piece_counts(vocabulary: Vocabulary, languages: list[str], weights: np.ndarray):
-    place = {name: k for k, name in enumerate(languages)}
+    place, logs = {name: k for k, name in enumerate(languages)}, np.log(weights)
 
     def run(batches):
         total = np.zeros((len(vocabulary.pieces), len(languages)))
@@ -99,7 +110,8 @@ def _piece_counts(vocabulary: Vocabulary, languages: list[str], weights: np.ndar
                 np.add.at(counts, (number, np.repeat(lang, np.diff(rows))), 1)
                 at = 0
                 for x in lattices:
-                    total += x.expected(weights, counts[at: at + len(x.last)])
+                    uses = counts[at: at + len(x.last)]
+                    total += x.expected(weights, uses) if _in_range(x, logs) else x.log_expected(logs, uses)
                     at += len(x.last)
         piece, column = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int32()), pa.array(column, pa.int32()), pa.array(total[piece, column])],

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mallpulse.llm.pieces import Lattice, Vocabulary, default_model
 from mallpulse.llm.words import BLOCK, EXACT, gather, parts, row_slices, span_hashes, text_bytes
 
-PART_BYTES = 128  # longer words are cut part by part
+PART_BYTES = 1 << 16  # bounds the lattice of one word: what is longer without a space is cut part by part
 N_BEST = 3
 
 ENCODED = ("pieces array<int>, score double, "
@@ -29,7 +29,10 @@ _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(
 
 
 def segmentations(lattice: Lattice, text: int, high: np.ndarray, scores: np.ndarray, n: int) -> list[tuple[float, list[int]]]:
-    """The n best cuts of one text of the lattice, best first, by A* from its end with the prefix scores `high`."""
+    """The n best cuts of one text of the lattice, best first, by A* from its end with the prefix scores `high`.
+
+    Among equal costs the latest node comes first, so a search goes straight to the start, however many ways are equal.
+    """
     first, heap, found, count = int(lattice.first[text]), [], [], 0
     heapq.heappush(heap, (-high[lattice.last[text]], 0, int(lattice.last[text]), 0.0, None))
     while heap and len(found) < n:
@@ -45,7 +48,7 @@ def segmentations(lattice: Lattice, text: int, high: np.ndarray, scores: np.ndar
             piece, start = int(lattice.piece[edge]), int(lattice.start[edge])
             count += 1
             score = behind + scores[piece]
-            heapq.heappush(heap, (-(high[start] + score), count, start, score, (piece, path)))
+            heapq.heappush(heap, (-(high[start] + score), -count, start, score, (piece, path)))
     return found
 
 

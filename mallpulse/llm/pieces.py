@@ -48,7 +48,8 @@ class Vocabulary:
             else:
                 special = reader.is_control(i) or reader.is_unknown(i)
                 pieces.append(b"" if special else text.replace(SPACE_MARK, " ").encode())
-        return cls(pieces, scores, byte_ids)
+        # Multiples of 2^-30 add up without rounding, so equally good segmentations have equal scores in any order.
+        return cls(pieces, np.round(scores * 2.0**30) / 2.0**30, byte_ids)
 
     def __post_init__(self):
         self.index = None
@@ -195,6 +196,28 @@ class Lattice:
             out[nodes] = np.add.reduceat(out[self.start[edges]] * weights[self.piece[edges]], heads)
         return out
 
+    def log_totals(self, logs: np.ndarray) -> np.ndarray:
+        """Logarithms of `totals`, from the weights' logarithms: slower, and in range for texts of any length."""
+        out = np.full((self.n_nodes, logs.shape[1]), -np.inf)
+        out[self.first] = 0
+        for edges, heads, nodes in self.steps():
+            reach = out[self.start[edges]] + logs[self.piece[edges]]
+            top = np.maximum.reduceat(reach, heads)
+            sizes = np.diff(np.append(heads, len(reach)))
+            out[nodes] = top + np.log(np.add.reduceat(np.exp(reach - np.repeat(top, sizes, 0)), heads))
+        return out
+
+    def log_expected(self, logs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Like `expected`, from the weights' logarithms."""
+        before = self.log_totals(logs)
+        after = np.full_like(before, -np.inf)
+        after[self.last] = 0
+        for a, b in zip(self.levels[:-1][::-1], self.levels[1:][::-1]):
+            np.logaddexp.at(after, self.start[a:b], after[self.end[a:b]] + logs[self.piece[a:b]])
+        text = np.searchsorted(self.first, self.start, "right") - 1
+        uses = np.exp(before[self.start] + logs[self.piece] + after[self.end] - before[self.last][text]) * counts[text]
+        return np.stack([np.bincount(self.piece, uses[:, k], len(logs)) for k in range(logs.shape[1])], 1)
+
     def expected(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece over all cuts, for texts that occur counts[text, column] times."""
         before = self.totals(weights)
