@@ -11,6 +11,7 @@ from mallpulse.plans import models as MD
 from mallpulse.plans import sales as S
 from mallpulse.sources.schemas import ACTIVITY_TABLES, TABLES
 from mallpulse.sources.tables import load_tables, materialize
+from tests.builders import make_tables
 from tests.oracle import assert_same
 
 SQL_CASES = [
@@ -150,6 +151,10 @@ def test_recommendations_find_held_out_purchases(spark, sf_dir, scratch_dir):
     assert recs.join(wanted, pair).count() > 2 * wanted.join(popular, "product_id").count()
 
 
+def test_nothing_is_recommended_where_nobody_bought(spark):
+    assert MD.recommend_products(MD.purchase_strength(make_tables(spark))).isEmpty()
+
+
 def test_rating_model_beats_the_commonest_rating_on_held_out_reviews(spark, sf_dir):
     t = load_tables(spark, sf_dir, TABLES + ACTIVITY_TABLES)
     scored = MD.review_rating_model(t).where("held_out AND rating IS NOT NULL").cache()
