@@ -8,12 +8,16 @@ create, Parquet directories whose paths the caller gives; none deletes data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.sources.schemas import SCHEMAS, TABLES
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Tables(dict):
     """Mapping from table name to a lazily read DataFrame."""
@@ -70,13 +74,26 @@ def write_whole(df: DataFrame, path: str) -> None:
         raise OSError(f"could not rename {attempt} to {path}")
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let jobs that end in this block give back the disk space of their shuffles at once."""
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder ``path`` and read it back, cutting its lineage.
 
     A written table survives executor loss, unlike cached or locally
     checkpointed blocks, and later stages read it instead of recomputing it.
+    So the shuffle files behind it are dropped as soon as it is written.
     """
-    df.write.mode("errorifexists").parquet(path)
+    with _shuffles_dropped(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
