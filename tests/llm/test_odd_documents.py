@@ -7,7 +7,7 @@ import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 
-from mallpulse.llm import decontamination, language
+from mallpulse.llm import decontamination, language, language_model
 from tests.llm.test_text_operators import prose
 
 
@@ -50,3 +50,11 @@ def test_equal_items_are_found_under_each_id(spark):
     docs = spark.createDataFrame([(1, f"{prose(rng, 50)} {one}"), (2, one + " " + other), (3, None)], "doc_id long, text string")
     found = docs.select("doc_id", decontamination.benchmark_passages(decontamination.benchmark_indexes(items)).alias("m")).collect()
     assert {r.doc_id: sorted(m.item_id for m in r.m) for r in found} == {1: [2, 5], 2: [2, 5, 9], 3: []}
+
+
+def test_texts_without_any_to_learn_from_are_scored(spark, scratch_dir):
+    schema = "doc_id long, text string, held_out boolean"
+    held_out = spark.createDataFrame([(1, "a b", True), (2, None, True)], schema)
+    rows = language_model.score_texts(held_out, f"{scratch_dir}/held-out").collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
+    assert language_model.score_texts(held_out.limit(0), f"{scratch_dir}/empty").count() == 0
