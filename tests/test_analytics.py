@@ -144,6 +144,8 @@ def test_recommendations_find_held_out_purchases(spark, sf_dir, scratch_dir):
     bought = materialize(MD.purchase_strength(t), f"{scratch_dir}/bought")
     recs = MD.recommend_products(bought, k=10).cache()
     assert recs.join(bought, pair).count() == 0
+    plan = recs._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan  # offers are compared with purchases where they are made, not shuffled one by one
     per = recs.groupBy("customer_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d"), F.max("rank").alias("last"))
     assert per.where("n > 10 OR n != d OR n != last").count() == 0
     assert per.count() == bought.select("customer_id").distinct().count()
