@@ -35,7 +35,7 @@ def approx_customers_by_mall(t) -> DataFrame:
 
 def order_units(t) -> DataFrame:
     """Units per order over distinct lines, for orders with a non-NULL quantity."""
-    return distinct_lines_by_order(t["order_line"]).groupBy("order_id").agg(F.sum("quantity").alias("units")) \
+    return distinct_lines_by_order(t["order_line"], t["order_line"]).groupBy("order_id").agg(F.sum("quantity").alias("units")) \
         .where(F.col("units").isNotNull())
 
 

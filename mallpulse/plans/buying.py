@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mallpulse.functions.text import name_key, parse_amount
-from mallpulse.operators.relations import codes, distinct_lines_by_order, existing, spread_join, stocking_paths
+from mallpulse.operators.relations import codes, dealt, distinct_lines_by_order, existing, spread_join, stocking_paths
 from mallpulse.plans.loaders import amount_sql
 
 
@@ -18,7 +18,7 @@ def heavy_buying_weeks(t, days: int = 7, threshold: int = 15) -> DataFrame:
     customer is a short list of days.  Columns: customer_id, product_type, last_day, units.
     """
     orders = existing(t["order_header"].where("order_date is not null").select("order_id", "customer_id", "order_date"), t["shopper"], "customer_id")
-    lines = distinct_lines_by_order(t["order_line"]).join(orders, "order_id") \
+    lines = distinct_lines_by_order(t["order_line"], t["order_line"]).join(orders, "order_id") \
         .groupBy("customer_id", "order_date", "product_id").agg(F.sum("quantity").alias("units"))
     types = codes(t, "product_type").select(F.col("code_id").alias("product_type_id"), name_key("code_name").alias("product_type"))
     typed = t["product"].select("product_id", "product_type_id").join(types, "product_type_id").select("product_id", "product_type")
@@ -38,7 +38,8 @@ def mall_customer_overlap(t) -> DataFrame:
     malls = codes(t, "mall").select(F.col("code_id").alias("mall_id"))
     stocked = existing(stocking_paths(t), malls, "mall_id").groupBy("product_id").agg(F.sort_array(F.collect_set("mall_id")).alias("malls"))
     orders = t["order_header"].select("order_id", "customer_id")
-    bought = t["order_line"].select("order_id", "product_id").join(orders, "order_id").select("customer_id", "product_id").distinct()
+    lines = dealt(t["order_line"].select("order_id", "product_id"), t["order_line"], "order_id")
+    bought = dealt(lines.join(orders, "order_id").select("customer_id", "product_id"), t["order_line"], "customer_id", "product_id").distinct()
     sets = spread_join(bought, stocked, "product_id", "customer_id").groupBy("customer_id").agg(F.collect_set("malls").alias("sets")) \
         .groupBy(F.sort_array(F.array_distinct(F.flatten("sets"))).alias("malls")).agg(F.count("*").alias("n"))
     customers = sets.select(F.explode("malls").alias("mall_id"), "n").groupBy("mall_id").agg(F.sum("n").alias("n"))
@@ -64,7 +65,7 @@ def split_revenue_by_mall(t) -> DataFrame:
     month add up to its whole revenue.  Sales are summed for each product and month first, and only these sums are split.
     """
     orders = t["order_header"].where("order_date is not null").select("order_id", F.trunc("order_date", "month").alias("month"))
-    units = distinct_lines_by_order(t["order_line"]).where("quantity is not null").join(orders, "order_id") \
+    units = distinct_lines_by_order(t["order_line"], t["order_line"]).where("quantity is not null").join(orders, "order_id") \
         .groupBy("product_id", "month").agg(F.sum("quantity").alias("units"))
     prices = t["product"].select("product_id", parse_amount("cost").alias("price")).where("price is not null")
     outlets = existing(stocking_paths(t), codes(t, "mall").select(F.col("code_id").alias("mall_id")), "mall_id").distinct() \

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp
 from mallpulse.functions.text import parse_amount
-from mallpulse.operators.relations import distinct_lines_by_order
+from mallpulse.operators.relations import lines_of_orders
 from mallpulse.plans.sales import _DISTINCT_LINES, _PRICE_SQL
 from mallpulse.sources.tables import materialize, path_exists, write_whole
 
@@ -27,7 +27,7 @@ def daily_sales(t, orders: DataFrame) -> DataFrame:
     """
     orders = orders.where("order_date is not null").select("order_id", "order_date")
     prices = t["product"].select("product_id", parse_amount("cost").alias("price"))
-    lines = distinct_lines_by_order(t["order_line"].join(orders, "order_id", "left_semi"))
+    lines = lines_of_orders(t["order_line"], t["order_line"], orders)
     per_order = lines.join(prices, "product_id", "left").groupBy("order_id").agg(
         F.count("*").alias("n_lines"), F.sum("quantity").alias("units"),
         F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).alias("revenue"))

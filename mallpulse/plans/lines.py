@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp
 from mallpulse.functions.text import parse_amount
-from mallpulse.operators.relations import distinct_lines_by_order
+from mallpulse.operators.relations import dealt, distinct_lines_by_order, task_count
 from mallpulse.sources.schemas import SCHEMAS
 from mallpulse.sources.tables import Tables, append, materialize
 
 LINE_COLUMNS = ("line_item_id", "order_id", "product_id", "quantity")
 
 
-def write_deduplicated_lines(order_line: DataFrame, path: str) -> DataFrame:
-    """Write one row per line_item_id to ``path`` and return the written table."""
-    return materialize(order_line.dropDuplicates(["line_item_id"]).select(*LINE_COLUMNS), path)
+def write_deduplicated_lines(lines: DataFrame, path: str, order_line: DataFrame | None = None) -> DataFrame:
+    """Write one row per line_item_id to ``path`` and return the written table.
+
+    ``order_line`` is the stored table that ``lines`` come from, if they are only a part of it.
+    """
+    return materialize(dealt(lines, order_line or lines, "line_item_id").dropDuplicates(["line_item_id"]).select(*LINE_COLUMNS), path)
 
 
 def initial_line_table(t, path: str, cut=dt.datetime(2026, 6, 1)) -> DataFrame:
@@ -27,7 +30,7 @@ def initial_line_table(t, path: str, cut=dt.datetime(2026, 6, 1)) -> DataFrame:
     cut = as_timestamp(cut)
     early = t["order_header"].where(F.col("entered_at") < F.lit(cut).cast("timestamp_ntz")).select("order_id")
     lines = t["order_line"].join(early, "order_id", "left_semi")
-    return write_deduplicated_lines(lines, path)
+    return write_deduplicated_lines(lines, path, t["order_line"])
 
 
 def merge_lines(batch: DataFrame, target_path: str) -> DataFrame:
@@ -50,12 +53,12 @@ def store_lines_by_order(t, folder: str, buckets: int | None = None) -> Tables:
 
     Both tables are sorted by order_id and cut by its hash into equally many files, one for each bucket.  The session's
     catalog knows this, so joins of the two on order_id, and sums for each order, need no shuffle.  An order's lines
-    are few, so buckets are of about equal size; by default there are as many as shuffle partitions.
+    are few, so buckets are of about equal size; by default there are as many as a task for each needs.
     """
     spark = t["order_line"].sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or task_count(t["order_line"])
     stored = Tables(t)
-    for name, rows in ("order_header", t["order_header"]), ("order_line", distinct_lines_by_order(t["order_line"])):
+    for name, rows in ("order_header", t["order_header"]), ("order_line", distinct_lines_by_order(t["order_line"], t["order_line"])):
         table = f"{name}_by_order_{uuid.uuid4().hex}"
         rows.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id") \
             .option("path", f"{folder}/{name}").saveAsTable(table)

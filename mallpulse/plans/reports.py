@@ -36,7 +36,7 @@ def _weighted_lines(t, weights: DataFrame) -> DataFrame:
     """
     lines = t["order_line"].select("line_item_id", "order_id", "product_id")
     lines = spread_join(lines, weights, "product_id", "line_item_id")
-    return distinct_lines_by_order(lines)
+    return distinct_lines_by_order(lines, t["order_line"])
 
 
 def _per_customer(t, lines: DataFrame, order_filter=None) -> DataFrame:
@@ -177,7 +177,7 @@ def recent_heavy_buyers_intended(t, mall, product_type, as_of=None, days=7, thre
     as_of = as_timestamp(as_of).date()
     prods = _qualifying_products(t, mall=mall, product_type=product_type)
     lines = distinct_lines_by_order(spread_join(
-        t["order_line"].select("line_item_id", "order_id", "product_id", "quantity"), prods, "product_id", "order_id", "left_semi"))
+        t["order_line"].select("line_item_id", "order_id", "product_id", "quantity"), prods, "product_id", "order_id", "left_semi"), t["order_line"])
     per_order = lines.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     in_window = F.col("order_date").between(F.date_sub(F.lit(as_of), days), F.lit(as_of))
     heads = existing(t["order_header"].select("order_id", "customer_id", "order_date"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp
-from mallpulse.operators.relations import (code_ids_named, distinct_lines_by_order, existing, products_of_type,
+from mallpulse.operators.relations import (code_ids_named, existing, lines_of_orders, products_of_type,
                                            rated_reviews)
 
 
@@ -82,15 +82,17 @@ def rating_out_of_range(t, lo=0, hi=5) -> DataFrame:
     return rated_reviews(t).where(~F.col("rating").between(lo, hi)).select("review_id", "rating_id", "rating")
 
 
-def _counted_lines(t) -> DataFrame:
+def _counted_lines(t, order_line: DataFrame | None = None) -> DataFrame:
+    """Distinct lines whose order and product exist; ``order_line`` is the stored table if ``t`` has only a part of it."""
+    order_line = order_line or t["order_line"]
     lines = existing(t["order_line"].select("line_item_id", "order_id", "product_id", "quantity"),
                      t["product"], "product_id")
-    return distinct_lines_by_order(existing(lines.repartition("order_id"), t["order_header"], "order_id"))
+    return lines_of_orders(lines, order_line, t["order_header"])
 
 
-def order_limit_exceeded(t, limit=10) -> DataFrame:
+def order_limit_exceeded(t, limit=10, order_line: DataFrame | None = None) -> DataFrame:
     """As written: orders with more than ``limit`` line rows, quantity not read."""
-    return _counted_lines(t).groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count")) \
+    return _counted_lines(t, order_line).groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count")) \
         .where(F.col("line_count") > limit)
 
 
@@ -140,7 +142,7 @@ def rule_gate(t, cut=None, as_of=None, product_type="Alcohol", min_age=21, limit
     """
     stored, batch_heads, _ = split_batch(t, cut or dt.datetime(2026, 6, 1))
     f1 = _flag(underage_purchases(stored, as_of, product_type, min_age), "f1")
-    f2 = _flag(order_limit_exceeded(stored, limit), "f2")
+    f2 = _flag(order_limit_exceeded(stored, limit, t["order_line"]), "f2")
     flags = f1.withColumn("_k", F.lit(1)).join(f2.withColumn("_k", F.lit(1)), "_k")
     reason = F.when(F.col("f1") > 0, "rule:underage_purchases").when(F.col("f2") > 0, "rule:order_limit_exceeded")
     # The flags are one row; broadcasting it is bounded.
