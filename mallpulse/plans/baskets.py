@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions.text import strip_space
 from mallpulse.operators.components import connected_components
+from mallpulse.operators.relations import dealt
 from mallpulse.sources.tables import materialize, work_dir
 
 
@@ -18,11 +19,11 @@ def co_purchased_products(t, min_orders=50) -> DataFrame:
     same order, and only from distinct (order, product) rows.
     Columns: product_a, product_b, n_orders.
     """
-    op = t["order_line"].select("order_id", "product_id") \
-        .join(t["product"].select("product_id"), "product_id", "left_semi").distinct()
+    bought = t["order_line"].select("order_id", "product_id").join(t["product"].select("product_id"), "product_id", "left_semi")
+    op = dealt(bought, t["order_line"], "order_id").distinct()
     frequent = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders) \
         .select("product_id")
-    fop = op.join(frequent, "product_id", "left_semi")
+    fop = dealt(op.join(frequent, "product_id", "left_semi"), t["order_line"], "order_id")
     a = fop.select("order_id", F.col("product_id").alias("product_a"))
     b = fop.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
