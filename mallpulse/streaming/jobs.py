@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mallpulse.operators.keys import max_id
+from mallpulse.operators.relations import dealt
 from mallpulse.sources.schemas import SCHEMAS
 from mallpulse.sources.tables import path_exists, write_whole
 
@@ -151,7 +152,7 @@ def read_order_limit_alerts(spark, out_dir: str, limit: int = 10) -> DataFrame:
 
 def order_line_stats(order_line: DataFrame) -> DataFrame:
     """Per order: distinct lines and units (static side of the daily stream)."""
-    return order_line.dropDuplicates(["line_item_id"]).groupBy("order_id").agg(
+    return dealt(order_line, order_line, "line_item_id").dropDuplicates(["line_item_id"]).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"))
 
 
