@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import TICKS_PER_DAY, TICKS_PER_HOUR, age_in_years, as_timestamp, valid_ticks
 from mallpulse.functions.text import parse_amount
-from mallpulse.operators.relations import codes, distinct_lines, distinct_reviews, existing, stocking_paths
+from mallpulse.operators.relations import codes, distinct_lines, distinct_lines_by_order, distinct_reviews, existing, stocking_paths
 
 
 def units_by_product(t) -> DataFrame:
@@ -50,7 +50,8 @@ def line_item_details(t) -> DataFrame:
     prods = t["product"].select("product_id", "product_name", "product_type_id").join(types, "product_type_id", "left")
     orders = t["order_header"].select("order_id", "order_date", "customer_id")
     shoppers = t["shopper"].select("customer_id", "first_name", "last_name")
-    return distinct_lines(t).join(prods, "product_id").join(orders, "order_id").join(shoppers, "customer_id") \
+    # Orders get their shoppers first: there are fewer of them than lines, which then move once by order and once by product.
+    return distinct_lines_by_order(t["order_line"], t["order_line"]).join(orders.join(shoppers, "customer_id"), "order_id").join(prods, "product_id") \
         .select("line_item_id", "order_id", "order_date", "customer_id", "first_name", "last_name", "product_id",
                 "product_name", "product_type_name", "quantity")
 

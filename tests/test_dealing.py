@@ -3,13 +3,14 @@
 import pytest
 
 from mallpulse.operators import relations
-from mallpulse.plans import approximate, baskets, buying, integrity, rules
+from mallpulse.plans import approximate, baskets, buying, integrity, rules, sales
 
 
 @pytest.mark.parametrize("query", [
     rules.order_limit_exceeded, rules.order_limit_exceeded_intended, rules.rule_flags, rules.rule_gate,
     rules.rule_gate_intended, buying.split_revenue_by_mall, buying.heavy_buying_weeks, buying.mall_customer_overlap,
-    approximate.approx_order_size_quantiles, baskets.co_purchased_products, integrity.primary_key_violations])
+    approximate.approx_order_size_quantiles, baskets.co_purchased_products, integrity.primary_key_violations,
+    sales.line_item_details])
 def test_lines_are_dealt_to_more_tasks_as_they_grow(tables, monkeypatch, query):
     monkeypatch.setattr(relations, "TASK_ROWS", 1000)
     expected = relations.task_count(tables["order_line"])
