@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mallpulse.operators.relations import dealt
 from mallpulse.plans.integrity import foreign_key_violations, foreign_keys_of, not_null_violations
 from mallpulse.sources.schemas import CONDITIONAL_REQUIRED, KEY_COLUMN, REQUIRED, SCHEMAS
 from mallpulse.sources.tables import write_whole
@@ -56,7 +57,7 @@ def publish_consistent_tables(t, folder: str) -> DataFrame:
         write_whole(rows_left_out(t, table, left_out), path)
         left_out[table] = spark.read.schema(LEFT_OUT).parquet(path)
         key = KEY_COLUMN[table]
-        kept[table] = t[table].where(F.col(key).isNotNull()).dropDuplicates([key]) \
+        kept[table] = dealt(t[table].where(F.col(key).isNotNull()), t[table], key).dropDuplicates([key]) \
             .join(left_out[table].select(F.col("row_key").alias(key)), key, "left_anti")
     for table in PARENTS_FIRST:
         rows = kept[table]
