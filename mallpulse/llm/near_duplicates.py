@@ -22,8 +22,8 @@ from mallpulse.operators.components import connected_components
 from mallpulse.sources.tables import materialize, work_dir
 
 SKETCH = 64  # retained hashes of each document
-LISTED = 32  # smallest retained hashes whose neighbouring pairs a document is listed under
-PAIRED = 75  # hundredths of similarity from which two sets always hold two neighbouring values in common
+NEIGHBOURS = 75  # hundredths of similarity from which two sets hold neighbouring values in common
+PAIRED, TRIPLED = 12, 9  # sets of up to 12 shingles are listed under pairs of neighbours, those of 9 or more under triples
 SPREAD = 5.0  # standard deviations by which a sketch may understate a similarity
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20  # documents and shingles compared with each other in one task
 
@@ -130,15 +130,19 @@ def _link_family(width: int, percent: int):
 def _lists(percent: int) -> Column:
     """The inverted lists that a sketch belongs to.
 
-    Single values of a small vocabulary's shingles are in many documents, two that are next to each other in
-    hash order in few. The n hashes that two sets have in common and the d that they have not lie in random
-    order, so at a similarity of 80 % two common ones are neighbours in every union of up to LISTED values,
-    and among more values but for a chance of about 0.512 ** LISTED, or one in a billion.
+    Single values of a small vocabulary's shingles are in many documents, three that are next to each other in hash
+    order in few, so lists stay short in large tables. The n hashes that two sets have in common and the d that they
+    have not lie in random order. From a similarity of 75 % and a set of TRIPLED values on, n is above 2 * (d + 1), so
+    three common ones are neighbours in every union of up to SKETCH values. Among more values they are not by a chance
+    of about 0.697 ** SKETCH at 80 %, or one in ten billion. Smaller sets always have two common neighbours, and as
+    similar sets are of similar size, both are listed under pairs or both under triples.
     """
-    if percent < PAIRED:
+    if percent < NEIGHBOURS:
         return F.col("sketch")
-    first = F.slice("sketch", 1, F.least(F.size("sketch"), F.lit(LISTED)) - 1)
-    return F.when(F.size("sketch") > 1, F.zip_with(first, F.slice("sketch", 2, F.size(first)), lambda a, b: F.xxhash64(a, b)))
+    size = F.size("sketch")
+    pairs = F.zip_with(F.slice("sketch", 1, size - 1), F.slice("sketch", 2, size - 1), lambda a, b: F.xxhash64(a, b))
+    triples = F.zip_with(F.slice(pairs, 1, size - 2), F.slice("sketch", 3, size - 2), lambda pair, c: F.xxhash64(pair, c))
+    return F.when(size > PAIRED, triples).when(size >= TRIPLED, F.concat(pairs, triples)).when(size > 1, pairs)
 
 
 def _tasks(members: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import tracemalloc
 import corpus_pipeline
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from mallpulse.llm import decontamination, language, language_model
+from mallpulse.llm import decontamination, language, language_model, near_duplicates
 from tests.llm.test_text_operators import prose
 
 
@@ -58,3 +59,17 @@ def test_texts_without_any_to_learn_from_are_scored(spark, scratch_dir):
     rows = language_model.score_texts(held_out, f"{scratch_dir}/held-out").collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
     assert language_model.score_texts(held_out.limit(0), f"{scratch_dir}/empty").count() == 0
+
+
+def test_only_similar_documents_share_lists(spark):
+    rng = random.Random(6)
+    sets = [set(rng.sample(range(150), 50)) for _ in range(100)]
+    for size in range(2, 90):  # each followed by a set that is just similar enough
+        one = set(rng.sample(range(10_000), size))
+        sets += [one, one - set(rng.sample(sorted(one), size // 5))]
+    order = {x: rng.randrange(1 << 60) for x in range(10_000)}
+    rows = [(i, sorted(order[x] for x in s)[:near_duplicates.SKETCH]) for i, s in enumerate(sets)]
+    found = spark.createDataFrame(rows, "id long, sketch array<long>").select("id", F.explode(near_duplicates._lists(80)).alias("list"))
+    met = {(r.a, r.b) for r in found.toDF("a", "list").join(found.toDF("b", "list"), "list").where("a < b").select("a", "b").distinct().collect()}
+    assert {(i, i + 1) for i in range(100, len(sets), 2)} <= met
+    assert sum(b < 100 for _, b in met) < 3000  # of 4950 pairs that share a third of their words by chance
