@@ -61,6 +61,19 @@ def test_texts_without_any_to_learn_from_are_scored(spark, scratch_dir):
     assert language_model.score_texts(held_out.limit(0), f"{scratch_dir}/empty").count() == 0
 
 
+def test_words_of_many_texts_take_little_memory():
+    rng = random.Random(5)
+    names = [f"{rng.randrange(1 << 24):x}" for _ in range(20_000)]
+    texts = [" ".join(rng.choices(names, k=400)) for _ in range(5000)]
+    batch = pa.RecordBatch.from_arrays([pa.array([i // 3000 for i in range(5000)], pa.int32()), pa.array([i % 2 == 0 for i in range(5000)]), pa.array(texts)], ["block", "train", "text"])
+    tracemalloc.start()
+    found = list(language_model._word_table([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sum(x["uses"].to_pylist()) for x in found) == 2500 * 401
+    assert peak < 80e6
+
+
 def test_only_similar_documents_share_lists(spark):
     rng = random.Random(6)
     sets = [set(rng.sample(range(150), 50)) for _ in range(100)]
