@@ -13,28 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallpulse.functions.clock import as_timestamp
-from mallpulse.operators.relations import (code_ids_named, existing, lines_of_orders, products_of_type,
+from mallpulse.operators.relations import (code_ids_named, dealt, existing, lines_of_orders, products_of_type,
                                            rated_reviews)
 
 
-def _typed_lines(t, product_type) -> DataFrame:
-    """Distinct lines of existing products of the type, with order, shopper birth date."""
+def _typed_lines(t, product_type, order_line: DataFrame | None = None) -> DataFrame:
+    """Distinct lines of existing products of the type, with order, shopper birth date.
+
+    ``order_line`` is the stored table if ``t`` has only a part of it.
+    """
     prods = products_of_type(t, product_type)
     lines = t["order_line"].select("line_item_id", "order_id", "product_id") \
-        .join(prods, "product_id", "left_semi").dropDuplicates(["line_item_id"])
+        .join(prods, "product_id", "left_semi")
+    lines = dealt(lines, order_line or t["order_line"], "line_item_id").dropDuplicates(["line_item_id"])
     orders = t["order_header"].select("order_id", "customer_id", "order_date")
     shoppers = t["shopper"].select("customer_id", "date_of_birth")
     return lines.join(orders, "order_id").join(shoppers, "customer_id")
 
 
-def underage_purchases(t, as_of=None, product_type="Alcohol", min_age=21) -> DataFrame:
+def underage_purchases(t, as_of=None, product_type="Alcohol", min_age=21, order_line: DataFrame | None = None) -> DataFrame:
     """As written: alcohol lines of shoppers born after ``as_of`` minus min_age x 365.25 days.
 
     Judged by age at ``as_of``, not at purchase.  Columns: customer_id, order_id, line_item_id.
     """
     cutoff = as_timestamp(as_of) - dt.timedelta(days=min_age * 365.25)
     born_after = F.col("date_of_birth").cast("timestamp_ntz") > F.lit(cutoff).cast("timestamp_ntz")
-    return _typed_lines(t, product_type).where(born_after).select("customer_id", "order_id", "line_item_id")
+    return _typed_lines(t, product_type, order_line).where(born_after).select("customer_id", "order_id", "line_item_id")
 
 
 def underage_purchases_intended(t, product_type="Alcohol", min_age=21) -> DataFrame:
@@ -158,7 +162,7 @@ def rule_gate_intended(t, cut=None, product_type="Alcohol", min_age=21, below=3,
     Columns: line_item_id, status, reason (first applicable rule).
     """
     _, _, batch_lines = split_batch(t, cut or dt.datetime(2026, 6, 1))
-    lines = batch_lines.select("line_item_id", "order_id", "product_id").dropDuplicates(["line_item_id"])
+    lines = dealt(batch_lines.select("line_item_id", "order_id", "product_id"), t["order_line"], "line_item_id").dropDuplicates(["line_item_id"])
     under = underage_purchases_intended(t, product_type, min_age).select("line_item_id", F.lit(1).alias("r1"))
     blocked = low_rated_products(t, below, threshold).withColumn("r2", F.lit(1))
     over = order_limit_exceeded_intended(t, limit).select("order_id", "product_id", F.lit(1).alias("r3"))

@@ -1,5 +1,7 @@
 """Large tables are dealt to as many tasks as their rows need."""
 
+import re
+
 import pytest
 
 from mallpulse.operators import relations
@@ -17,3 +19,10 @@ def test_lines_are_dealt_to_more_tasks_as_they_grow(tables, monkeypatch, query):
     assert expected > 50
     plan = query(tables)._jdf.queryExecution().executedPlan().toString()
     assert f", {expected}), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("query", [rules.underage_purchases, rules.underage_purchases_intended, rules.rule_gate_intended])
+def test_copies_of_lines_are_collapsed_in_small_shares(tables, monkeypatch, query):
+    monkeypatch.setattr(relations, "TASK_ROWS", 1000)
+    plan = query(tables)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(line_item_id#\d+L?, {relations.task_count(tables['order_line'])}\), REPARTITION_BY_NUM", plan)
