@@ -145,7 +145,7 @@ def rule_gate(t, cut=None, as_of=None, product_type="Alcohol", min_age=21, limit
     Columns: order_id, status, reason.
     """
     stored, batch_heads, _ = split_batch(t, cut or dt.datetime(2026, 6, 1))
-    f1 = _flag(underage_purchases(stored, as_of, product_type, min_age), "f1")
+    f1 = _flag(underage_purchases(stored, as_of, product_type, min_age, t["order_line"]), "f1")
     f2 = _flag(order_limit_exceeded(stored, limit, t["order_line"]), "f2")
     flags = f1.withColumn("_k", F.lit(1)).join(f2.withColumn("_k", F.lit(1)), "_k")
     reason = F.when(F.col("f1") > 0, "rule:underage_purchases").when(F.col("f2") > 0, "rule:order_limit_exceeded")
