@@ -21,7 +21,7 @@ def test_lines_are_dealt_to_more_tasks_as_they_grow(tables, monkeypatch, query):
     assert f", {expected}), REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("query", [rules.underage_purchases, rules.underage_purchases_intended, rules.rule_gate, rules.rule_gate_intended])
+@pytest.mark.parametrize("query", [rules.underage_purchases, rules.underage_purchases_intended, rules.rule_flags, rules.rule_gate, rules.rule_gate_intended])
 def test_copies_of_lines_are_collapsed_in_small_shares(tables, monkeypatch, query):
     monkeypatch.setattr(relations, "TASK_ROWS", 1000)
     plan = query(tables)._jdf.queryExecution().executedPlan().toString()
