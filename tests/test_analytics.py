@@ -164,3 +164,9 @@ def test_rating_model_beats_the_commonest_rating_on_held_out_reviews(spark, sf_d
     commonest = scored.groupBy("rating").count().agg(F.max("count")).first()[0]
     assert n > 100
     assert scored.where("rating = predicted_rating").count() > commonest + 0.1 * n
+
+
+def test_rating_model_reads_reviews_from_stored_features(spark, sf_dir):
+    t = load_tables(spark, sf_dir, TABLES + ACTIVITY_TABLES)
+    plan = MD.review_rating_model(t, num_features=64, max_iter=1)._jdf.queryExecution().executedPlan().toString()
+    assert "review-features" in plan and "comment_body" not in plan
