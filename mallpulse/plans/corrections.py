@@ -10,12 +10,45 @@ from mallpulse.functions.text import name_key
 MOST_EDITS = 3
 
 
-def _piece(name: str, size: Column, parts: int, moved: Column | int = 0) -> Column:
-    """Part number ``part`` of a name cut as one of ``size`` characters is, moved by some; NULL beyond the name's ends."""
-    cut = F.floor(size * F.col("part") / parts)
-    length = F.floor(size * (F.col("part") + 1) / parts) - cut
-    start = (cut + moved).cast("int")
-    return F.when((start >= 0) & (start + length <= F.char_length(name)), F.substring(name, start + 1, length.cast("int")))
+def _pair_key(name: str, parts: int) -> Column:
+    """A hash of two parts of a name cut as one of ``size`` characters is; NULL if one lies beyond the name's ends.
+
+    The columns ``first`` and ``second`` number the two parts; ``first_moved`` and ``second_moved`` say how much later
+    they start than in a name of that size.
+    """
+    def piece(part: str) -> Column:
+        cut = F.floor(F.col("size") * F.col(part) / parts)
+        length = F.floor(F.col("size") * (F.col(part) + 1) / parts) - cut
+        start = (cut + F.col(f"{part}_moved")).cast("int")
+        return F.when((start >= 0) & (start + length <= F.char_length(name)), F.substring(name, start + 1, length.cast("int")))
+    # concat is NULL if one of them is
+    return F.when(F.concat(piece("first"), piece("second")).isNotNull(), F.xxhash64("size", "first", "second", piece("first"), piece("second")))
+
+
+def names_to_compare(unknown: DataFrame, known: DataFrame, most: int = MOST_EDITS) -> DataFrame:
+    """Pairs of names that may be within ``most`` edits, and all that are: name, suggested_name; a pair may come twice.
+
+    Known names are cut into three parts more than there may be edits, so three parts are untouched, and two of these
+    both have an even number or both an odd one.  Names meet only if they share two such parts.  These never adjoin, so
+    they seldom lie in one word, and a first word that thousands of names share brings few of them together.
+
+    An edit belongs to the part that it changes or follows, or to part 0 at the front.  So only the edits of the parts
+    before, between and after the two can move them, and together these are at most ``most``.
+    """
+    parts = most + 3
+    pairs = [(i, j) for i in range(parts) for j in range(i + 2, parts, 2)]
+    moves = range(-most, most + 1)
+    places = [(i, j, a, b, longer) for i, j in pairs for a in moves for b in moves for longer in moves
+              if abs(a) + abs(b - a) + abs(longer - b) <= most and (i > 0 or a == 0) and (j < parts - 1 or longer == b)]
+    spark, columns = known.sparkSession, "first int, second int, first_moved int, second_moved int, longer int"
+    whole = spark.createDataFrame([(i, j, 0, 0, 0) for i, j in pairs], columns)
+    edited = spark.createDataFrame(places, columns)  # a few hundred rows, whatever the names
+
+    def keyed(names: DataFrame, cuts: DataFrame) -> DataFrame:
+        sized = names.crossJoin(F.broadcast(cuts)).withColumn("size", F.char_length("name") - F.col("longer")).where("size >= 0")
+        return sized.select("name", _pair_key("name", parts).alias("key")).where("key is not null")
+    pieces = keyed(known, whole).withColumnRenamed("name", "suggested_name")
+    return keyed(unknown, edited).join(pieces, "key").select("name", "suggested_name")
 
 
 def close_names(unknown: DataFrame, known: DataFrame, most: int = MOST_EDITS) -> DataFrame:
@@ -23,25 +56,8 @@ def close_names(unknown: DataFrame, known: DataFrame, most: int = MOST_EDITS) ->
 
     Both have one column, ``name``, with distinct values.  An edit inserts, deletes or replaces one character; of
     equally close names the first in code point order is taken.
-
-    Known names are cut into one part more than there may be edits, so one part is untouched.  Take the first part k
-    (from 0) such that parts 0 to k have at most k edits: then k has none itself, there are exactly k before it and at
-    most ``most - k`` after it.  So it occurs in the other name, moved by at most k from the front and ``most - k``
-    from the end.  Names meet only if they share such a part, and the exact distance decides.
     """
-    parts = most + 1
-    pieces = known.select(F.col("name").alias("suggested_name"), F.char_length("name").alias("size"), F.explode(F.sequence(F.lit(0), F.lit(most))).alias("part"))
-    pieces = pieces.select("suggested_name", "size", "part", _piece("suggested_name", F.col("size"), parts).alias("piece"))
-
-    # `longer` is how much longer the unknown name is, `moved` how much later the part starts in it.
-    places = [(longer, part, moved) for longer in range(-most, parts) for part in range(parts)
-              for moved in range(-part, part + 1) if abs(longer - moved) <= most - part]
-    choices = F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(part).alias("part"), F.lit(moved).alias("moved")) for longer, part, moved in places])
-    probes = unknown.select("name", F.explode(choices).alias("at")).select("name", "at.*") \
-        .withColumn("size", F.char_length("name") - F.col("longer")).where("size >= 0")
-    probes = probes.select("name", "size", "part", _piece("name", F.col("size"), parts, F.col("moved")).alias("piece")) \
-        .where("piece is not null").distinct()
-    near = probes.join(pieces, ["size", "part", "piece"]).withColumn("distance", F.levenshtein("name", "suggested_name", most))
+    near = names_to_compare(unknown, known, most).withColumn("distance", F.levenshtein("name", "suggested_name", most))
     return near.where("distance >= 0").groupBy("name").agg(F.min(F.struct("distance", "suggested_name")).alias("best")) \
         .select("name", "best.suggested_name", "best.distance")
 

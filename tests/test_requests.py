@@ -174,6 +174,14 @@ def test_suggested_names_match_all_pairs(spark):
     assert len(want) > 150
 
 
+def test_names_that_share_only_common_words_are_not_compared(spark):
+    rng = random.Random(3)
+    middles = ["".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(300)]
+    known = spark.createDataFrame([(f"coastal {m} lager",) for m in middles], "name string")
+    unknown = spark.createDataFrame([(f"coastal {m} novel",) for m in middles], "name string")
+    assert corrections.names_to_compare(unknown, known).distinct().count() < known.count() * unknown.count() / 20
+
+
 def test_registered_shoppers_match_sql_and_are_added_once(spark, tables, duck, scratch_dir):
     got = people.register_shoppers(tables, tables["line_request"], scratch_dir)
     assert got.schema.simpleString() == tables["shopper"].schema.simpleString()
