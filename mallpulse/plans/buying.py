@@ -31,17 +31,22 @@ def heavy_buying_weeks(t, days: int = 7, threshold: int = 15) -> DataFrame:
 def mall_customer_overlap(t) -> DataFrame:
     """Customers of both malls, and of at least one, for every pair of malls: mall_a, mall_b, shared_customers, all_customers.
 
-    A mall's customers are those who ordered a product that one of its stores stocks.  Each customer is reduced to the
-    set of malls, and customers with equal sets are counted together, so pairs are formed from the few sets that occur
-    and never from lists of customers.
+    A mall's customers are those who ordered a product that one of its stores stocks.  The malls of a product, and of a
+    customer, are kept as one bit for each mall, so even the busiest customer takes no more space than any other.
+    Customers of the same malls are counted together, and pairs are formed from these few groups.
     """
-    malls = codes(t, "mall").select(F.col("code_id").alias("mall_id"))
-    stocked = existing(stocking_paths(t), malls, "mall_id").groupBy("product_id").agg(F.sort_array(F.collect_set("mall_id")).alias("malls"))
+    malls = codes(t, "mall").agg(F.sort_array(F.collect_set("code_id")).alias("malls"))  # the mall codes are a fixed small table
+    places = malls.select(F.posexplode("malls").alias("place", "mall_id"))
+    words = [f"malls_from_{at}" for at in range(0, max(codes(t, "mall").count(), 1), 64)]  # columns of 64 malls each
+    stocked = stocking_paths(t).join(places, "mall_id").groupBy("product_id") \
+        .agg(*[F.expr(f"bit_or(if(place div 64 = {i}, shiftleft(1L, place % 64), 0L))").alias(word) for i, word in enumerate(words)])
     orders = t["order_header"].select("order_id", "customer_id")
-    lines = dealt(t["order_line"].select("order_id", "product_id"), t["order_line"], "order_id")
-    bought = dealt(lines.join(orders, "order_id").select("customer_id", "product_id"), t["order_line"], "customer_id", "product_id").distinct()
-    sets = spread_join(bought, stocked, "product_id", "customer_id").groupBy("customer_id").agg(F.collect_set("malls").alias("sets")) \
-        .groupBy(F.sort_array(F.array_distinct(F.flatten("sets"))).alias("malls")).agg(F.count("*").alias("n"))
+    bought = dealt(t["order_line"].select("order_id", "product_id"), t["order_line"], "order_id").join(orders, "order_id").select("customer_id", "product_id")
+    sets = spread_join(bought, stocked, "product_id", "customer_id", table=t["order_line"]) \
+        .groupBy("customer_id").agg(*[F.bit_or(word).alias(word) for word in words]).groupBy(*words).agg(F.count("*").alias("n"))
+    # The groups take few bytes but form many pairs, so they are dealt to all cores.
+    has_mall = f"getbit(array({', '.join(words)})[place div 64], CAST(place % 64 AS INT)) = 1"
+    sets = sets.repartition(sets.sparkSession.sparkContext.defaultParallelism).crossJoin(malls).select(F.expr(f"filter(malls, (mall, place) -> {has_mall})").alias("malls"), "n")
     customers = sets.select(F.explode("malls").alias("mall_id"), "n").groupBy("mall_id").agg(F.sum("n").alias("n"))
 
     def pairs(df: DataFrame, *more: str) -> DataFrame:
@@ -49,7 +54,7 @@ def mall_customer_overlap(t) -> DataFrame:
         first = df.select(F.posexplode("malls").alias("at", "mall_a"), "malls", *more)
         return first.select("mall_a", F.explode(F.expr("slice(malls, at + 2, size(malls))")).alias("mall_b"), *more)
     shared = pairs(sets, "n").groupBy("mall_a", "mall_b").agg(F.sum("n").alias("shared"))
-    everyone = pairs(malls.agg(F.sort_array(F.collect_set("mall_id")).alias("malls")))  # the mall codes are a fixed small table
+    everyone = pairs(malls)
     count = F.coalesce("shared", F.lit(0))
     return everyone.join(shared, ["mall_a", "mall_b"], "left") \
         .join(customers.select(F.col("mall_id").alias("mall_a"), F.col("n").alias("n_a")), "mall_a", "left") \

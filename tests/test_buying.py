@@ -1,7 +1,11 @@
+import re
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from mallpulse.plans import buying, metrics, stored_metrics
+from tests.builders import TS, make_tables
 from tests.oracle import assert_same
 
 
@@ -10,6 +14,27 @@ def test_heavy_weeks_and_shared_customers(tables, duck):
     assert_same(buying.mall_customer_overlap(tables), duck, buying.MALL_CUSTOMER_OVERLAP_SQL)
 
 
+def test_customers_of_many_malls_are_counted_for_every_pair(spark):
+    malls = range(1000, 1130)
+    bought = {customer: {m for m in malls if m % 13 == customer or m in (1000 + customer, 1063, 1064)} for customer in range(1, 5)}
+    bought[5] = set(malls)
+    lines = [(customer, m) for customer, ms in bought.items() for m in sorted(ms)]
+    t = make_tables(  # made up: each mall has one store, which alone stocks one product
+        spark, ref_code=[(m, "mall", "Mall", None, None, None) for m in malls], shop=[(m, "Shop", 1, None, None, 1) for m in malls],
+        mall_store=[(m, m, m) for m in malls], store_product=[(m, m, m) for m in malls],
+        order_header=[(customer, 1, customer, None, TS) for customer in bought],
+        order_line=[(i, customer, m, 1) for i, (customer, m) in enumerate(lines)])
+    got = {(r.mall_a, r.mall_b): (r.shared_customers, r.all_customers) for r in buying.mall_customer_overlap(t).collect()}
+    of = {m: {customer for customer, ms in bought.items() if m in ms} for m in malls}
+    assert got == {(a, b): (len(of[a] & of[b]), len(of[a] | of[b])) for a, b in combinations(malls, 2)}
+
+
+def test_no_list_grows_with_what_a_customer_bought(tables):
+    plan = buying.mall_customer_overlap(tables)._jdf.queryExecution().executedPlan().toString()
+    by_customer = re.findall(r"keys=\[customer_id#\d+L?\], functions=\[(.*)", plan)
+    assert by_customer and not any("collect_" in functions for functions in by_customer)
+
+
 def test_malls_share_all_revenue(tables, duck):
     got = {(r.mall_id, r.month): r.revenue for r in buying.split_revenue_by_mall(tables).collect()}
     want = {r[:2]: r[2] for r in duck.sql(buying.SPLIT_REVENUE_BY_MALL_SQL).fetchall()}
